@@ -1,0 +1,63 @@
+"""Exact masking for the rare property tree nested deeper than the array-expression rewrite.
+
+Runs as an Arrow-batched pandas UDF on the executors, only for lines whose
+bracket count exceeds the expression depth.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+
+import pandas as pd
+from pyspark.sql.functions import pandas_udf
+
+from eventlens.config import EMAIL_PATTERN, PII_KEY_HINTS, REDACTED
+
+# Python's \d and \s are Unicode-aware, as the (?U) Java form used in expressions.
+_EMAIL = re.compile(EMAIL_PATTERN)
+_PHONE = re.compile(r"(?:\+?\d{1,2}[\s.-]?)?\(?\d{3}\)?[\s.-]?\d{3}[\s.-]?\d{4}")
+_HINTS = dict(PII_KEY_HINTS)
+
+
+def _mask(value, counter: list):
+    if isinstance(value, str):
+        n = len(_EMAIL.findall(value))
+        if n:
+            counter[0] += n
+            return _EMAIL.sub(REDACTED, value)
+        n = len(_PHONE.findall(value))
+        if n:
+            counter[0] += n
+            return _PHONE.sub(REDACTED, value)
+        return value
+    if isinstance(value, list):
+        return [_mask(v, counter) for v in value]
+    if isinstance(value, dict):
+        out = {}
+        for k, v in value.items():
+            if k in _HINTS and v is not None:
+                counter[0] += 1
+                out[k] = REDACTED
+            else:
+                out[k] = _mask(v, counter)
+        return out
+    return value
+
+
+def redact_json_text(text):
+    """(masked JSON text, replacements) for JSON text; (None, 0) for null input or JSON null."""
+    if text is None:
+        return None, 0
+    value = json.loads(text)
+    if value is None:
+        return None, 0
+    counter = [0]
+    masked = _mask(value, counter)
+    return json.dumps(masked, ensure_ascii=False, separators=(",", ":")), counter[0]
+
+
+@pandas_udf("struct<json:string,n:bigint>")
+def redact_json_udf(texts: pd.Series) -> pd.DataFrame:
+    rows = [redact_json_text(t) for t in texts]
+    return pd.DataFrame({"json": [r[0] for r in rows], "n": [r[1] for r in rows]})
