@@ -11,6 +11,7 @@ import re
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventlens.config import EMAIL_PATTERN, PII_KEY_HINTS, REDACTED
 
@@ -57,7 +58,12 @@ def redact_json_text(text):
     return json.dumps(masked, ensure_ascii=False, separators=(",", ":")), counter[0]
 
 
-@pandas_udf("struct<json:string,n:bigint>")
+# The return type is given as an object: parsing a type string needs a session, which
+# the Python workers that import this module do not have.
+_RESULT = StructType([StructField("json", StringType()), StructField("n", LongType())])
+
+
+@pandas_udf(_RESULT)
 def redact_json_udf(texts: pd.Series) -> pd.DataFrame:
     rows = [redact_json_text(t) for t in texts]
     return pd.DataFrame({"json": [r[0] for r in rows], "n": [r[1] for r in rows]})

@@ -319,10 +319,10 @@ def privacy_erasure(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     links = base.where(F.col("anonymous_id").isNotNull()).join(subjects.select("tenant_id", "user_id"), ["tenant_id", "user_id"], "left_semi") \
         .select("tenant_id", "anonymous_id", F.col("user_id").alias("subject")).distinct()
     s = subjects.select("tenant_id", F.col("user_id").alias("subject"), "req")
-    by_user = base.join(s, (base.tenant_id == s.tenant_id) & (base.user_id == s.subject)) \
-        .select(base.source, base.line, base.tenant_id, "subject")
-    by_anon = base.join(links, (base.tenant_id == links.tenant_id) & (base.anonymous_id == links.anonymous_id)) \
-        .select(base.source, base.line, base.tenant_id, "subject")
+    by_user = base.select("source", "line", "tenant_id", F.col("user_id").alias("subject")) \
+        .join(s.select("tenant_id", "subject"), ["tenant_id", "subject"], "left_semi")
+    by_anon = base.select("source", "line", "tenant_id", "anonymous_id") \
+        .join(links, ["tenant_id", "anonymous_id"]).select("source", "line", "tenant_id", "subject")
     hits = by_user.unionByName(by_anon).distinct()
     erased = hits.join(s, ["tenant_id", "subject"]).select(
         "source", "line", "tenant_id", F.col("subject").alias("user_id"),
