@@ -25,7 +25,9 @@ from eventlens.operators.parse import canonical_events, events, parse_events as
 from eventlens.session import configure, work_path
 from eventlens.sources.lines import scan_lines as _scan
 from eventlens.sources.staging import stage_table
-from eventlens.sources.tables import load
+from eventlens.sources.tables import load, table_path
+from eventlens.streaming import jobs as SJ
+from eventlens.streaming.source import line_stream
 
 FINDING = ("source", "line", "event_id", "tenant_id", "class", "reason", "action")
 
@@ -393,3 +395,74 @@ def usage_cost_report(spark, data_dir, dest: Optional[str] = None):
 
 def tenant_budget_status(spark, data_dir):
     return U.tenant_budget_status(_spend(spark, data_dir), load(spark, data_dir, "tenants"))
+
+
+# ---- streaming ---------------------------------------------------------------------------------
+# Each job reads event_lines as a stream, runs until the table is consumed
+# (availableNow), and returns its sink read back as a table.
+
+def _stream_paths(spark, name: str, dest: Optional[str]) -> tuple[str, str]:
+    root = (dest or work_path(spark, name)).rstrip("/")
+    return root, root + "/_checkpoint"
+
+
+def _line_stream(spark, data_dir):
+    configure(spark)
+    return line_stream(spark, table_path(data_dir, "event_lines"))
+
+
+def ingest_stream(spark, data_dir, dest: Optional[str] = None):
+    """Archive, validate, redact and route every arriving line; returns the routed rows."""
+    root, ckpt = _stream_paths(spark, "ingest", dest)
+    SJ.start_ingest(_line_stream(spark, data_dir), load(spark, data_dir, "gateway_receipts"),
+                    load(spark, data_dir, "clock_offsets"), root, ckpt, available_now=True).awaitTermination()
+    return SJ.read_routes(spark, root)
+
+
+def stream_audit_findings(spark, data_dir, dest: Optional[str] = None):
+    root, ckpt = _stream_paths(spark, "stream_findings", dest)
+    SJ.start_row_findings(_line_stream(spark, data_dir), root + "/findings", ckpt, available_now=True).awaitTermination()
+    return spark.read.parquet(root + "/findings").select(*FINDING)
+
+
+def _accepted_stream(spark, data_dir):
+    return SJ.accepted_stream(_line_stream(spark, data_dir), load(spark, data_dir, "gateway_receipts"),
+                              load(spark, data_dir, "clock_offsets"))
+
+
+def stream_dedup_events(spark, data_dir, horizon: str = "24 hours", dest: Optional[str] = None):
+    root, ckpt = _stream_paths(spark, "stream_dedup", dest)
+    SJ.start_dedup(_accepted_stream(spark, data_dir), root + "/events", ckpt, horizon, available_now=True) \
+        .awaitTermination()
+    return spark.read.parquet(root + "/events").select(*SJ.DEDUP_COLUMNS)
+
+
+def stream_bot_bursts(spark, data_dir, dest: Optional[str] = None):
+    root, ckpt = _stream_paths(spark, "stream_bursts", dest)
+    SJ.start_bursts(_line_stream(spark, data_dir), root + "/flags", ckpt, available_now=True).awaitTermination()
+    return SJ.read_bursts(spark, root + "/flags")
+
+
+def stream_traffic_metrics(spark, data_dir, size: str = "1 hour", slide: Optional[str] = None,
+                           lateness: str = "1 hour", dest: Optional[str] = None):
+    root, ckpt = _stream_paths(spark, "stream_traffic", dest)
+    SJ.start_traffic(_line_stream(spark, data_dir), root + "/windows", ckpt, size, slide, lateness,
+                     available_now=True).awaitTermination()
+    return spark.read.parquet(root + "/windows")
+
+
+def stream_visitor_state(spark, data_dir, ttl: str = "24 hours", ttl_us: int = SJ.DAY_US,
+                         dest: Optional[str] = None):
+    root, ckpt = _stream_paths(spark, "stream_profiles", dest)
+    SJ.start_profiles(_line_stream(spark, data_dir), root + "/updates", ckpt, ttl, ttl_us,
+                      available_now=True).awaitTermination()
+    return SJ.serving_profiles(spark.read.parquet(root + "/updates"), ttl_us)
+
+
+def stream_sink_restart(spark, data_dir, dest: Optional[str] = None):
+    """Write the accepted stream to the sink table, then start the job again from its checkpoint:
+    the second run finds nothing new and the table is unchanged."""
+    root, ckpt = _stream_paths(spark, "stream_sink", dest)
+    for _ in range(2):
+        SJ.start_sink(_accepted_stream(spark, data_dir), root + "/table", ckpt, available_now=True).awaitTermination()
+    return spark.read.parquet(root + "/table").select(*SJ.SINK_COLUMNS)

@@ -39,9 +39,19 @@ def read_jsonl(
             F.col("value").alias("raw"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"),
         )
     )
+    return number_lines(text, source_root)
+
+
+def number_lines(text: DataFrame, source_root: Optional[str] = None) -> DataFrame:
+    """(source, line, raw) from rows (raw, file_path, block_start) read in file order.
+
+    A row's position in its split plus the number of lines in the earlier
+    splits of the same file gives its line number. Used by the batch reader
+    and on each micro-batch of a JSONL stream.
+    """
+    text = text.select("raw", "file_path", "block_start", F.monotonically_increasing_id().alias("row_id"))
     splits = (
         text.groupBy("file_path", "block_start")
         .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
