@@ -1,7 +1,14 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL states exactly.
 
 The tables are views named after the input tables. The tests compare each
-query's result with its statement here.
+query's result with its statement here; each statement lives beside the code
+of its query.
 """
 
-QUERIES: dict[str, str] = {}
+from eventlens.operators.monitors import CONSUMER_LAG_HOURLY_SQL
+from eventlens.sources.lines import NON_BLANK_LINES_SQL
+
+QUERIES: dict[str, str] = {
+    "scan_lines": NON_BLANK_LINES_SQL,
+    "consumer_lag": CONSUMER_LAG_HOURLY_SQL,
+}

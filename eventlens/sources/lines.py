@@ -86,3 +86,13 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
 def blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_blank(F.col("raw")))
+
+
+# The non-blank lines of event_lines in DuckDB SQL: a line is blank when only
+# white space is left after trimming, and one trailing carriage return is removed.
+NON_BLANK_LINES_SQL = """
+SELECT source, line,
+       CASE WHEN suffix(raw, chr(13)) THEN left(raw, length(raw) - 1) ELSE raw END AS raw
+FROM event_lines
+WHERE trim(raw, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+"""
