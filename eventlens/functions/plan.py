@@ -16,3 +16,23 @@ def settle(df: DataFrame) -> DataFrame:
     generator, so select only the columns needed, settle, then filter.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+_COLUMNS: dict = {}
+
+
+def memo_columns(key, build):
+    """The Column list `build()` makes, built once per SparkContext and `key`.
+
+    The envelope and rule expressions depend only on constant key names and
+    the input's column names, yet building them takes thousands of calls into
+    the JVM. Columns are unresolved, immutable expressions, so one list can be
+    used by every DataFrame with the same input columns.
+    """
+    from pyspark import SparkContext
+
+    k = (id(SparkContext._active_spark_context), key)
+    cols = _COLUMNS.get(k)
+    if cols is None:
+        cols = _COLUMNS[k] = list(build())
+    return cols

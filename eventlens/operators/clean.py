@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from eventlens.config import DEFAULT_RULES, Rules
 from eventlens.functions import pii as P
 from eventlens.functions import variant as V
-from eventlens.functions.plan import settle
+from eventlens.functions.plan import memo_columns, settle
 from eventlens.operators import audit as A
 from eventlens.operators import rules as R
 from eventlens.operators.parse import envelope_from_parsed, parse_lines
+from eventlens.sources.staging import stage_table
 
 CANON = ("event_id", "tenant_id", "anonymous_id", "user_id", "type", "ts", "received_at")
 
@@ -144,7 +145,7 @@ def redact_properties(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """
     deep = P.level_bound(F.col("raw")) > rules.pii_depth
     shallow_rows = events.where(~deep)
-    r = P.redact(F.col("props"), rules.pii_depth)
+    r = memo_columns(("redact", rules.pii_depth), lambda: [P.redact(F.col("props"), rules.pii_depth)])[0]
     shallow = shallow_rows.select("*", r.alias("_r")).select(
         *events.columns,
         F.when(F.col("props").isNull() | F.is_variant_null(F.col("props")), F.lit(None).cast("string"))
@@ -216,7 +217,7 @@ def route_events(parsed: DataFrame, stale_tolerance_s: Optional[float] = None, r
         "source", "line", *[F.lit(None).cast("timestamp" if c in ("ts", "received_at") else "string").alias(c) for c in CANON],
         F.lit(None).cast("string").alias("path"), F.lit(False).alias("is_event"),
         F.lit(False).alias("_ahead"), F.lit(None).cast("bigint").alias("_late_us"))
-    allrows = staged.unionByName(bad)
+    allrows = stage_table(staged.unionByName(bad), "route_unrouted")
     privacy = R.is_privacy_request(F.col("type"))
     rejected = _required_null() | F.col("_ahead")
     remaining = F.col("is_event") & ~privacy & ~rejected
@@ -262,7 +263,9 @@ def clean_rows(parsed: DataFrame, receipts: DataFrame, offsets: DataFrame,
     rejected = _required_null() | ahead
     remaining = F.col("is_event") & ~privacy & ~rejected
     if copy_rule:
-        marked = _later_copy_among(allrows, remaining)
+        # The copy rule reads the rows twice (first copies, then the join back);
+        # staging them once keeps the parse, redaction and joins from running twice.
+        marked = _later_copy_among(stage_table(allrows, "clean_unrouted"), remaining)
     else:
         marked = allrows.withColumn("_later", F.lit(False))
     route = F.when(~F.col("is_event"), F.lit("quarantine")) \

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.config import ALIASES
 from eventlens.functions import variant as V
+from eventlens.functions.plan import memo_columns
 from eventlens.functions.text import strip_ws, utf8_bytes
 from eventlens.functions.timeparse import iso_to_utc
 from eventlens.sources.lines import scan_lines
@@ -106,21 +107,38 @@ def envelope_from_parsed(parsed: DataFrame) -> DataFrame:
     trimmed and parsed fields) so each expression reads finished columns;
     Catalyst prunes every stage to the columns a query uses.
     """
+    ev = parsed.where(F.col("is_event")).select("source", "line", "raw", "bytes", "doc")
+    for stage in _envelope_stages():
+        ev = ev.select(*stage)
+    return ev
+
+
+def _envelope_stages() -> list:
+    """The column lists of the envelope's projections, built once per SparkContext."""
+    return memo_columns("envelope", _build_envelope_stages)
+
+
+def _build_envelope_stages():
+    stages = []
     base = ["source", "line", "raw", "bytes", "doc"]
-    ev = parsed.where(F.col("is_event"))
     doc = F.col("doc")
     # stage 1: the value under every key of interest
-    s1 = ev.select(*base, *[V.key(doc, n).alias(_c("_v_", n)) for n in KEY_NAMES])
+    s1 = [*base, *[V.key(doc, n).alias(_c("_v_", n)) for n in KEY_NAMES]]
+    stages.append(s1)
+    s1_names = base + [_c("_v_", n) for n in KEY_NAMES]
     # stage 2: usable flag and string value of each
-    s2 = s1.select(
+    s2 = [
         *base,
         *[F.col(_c("_v_", n)) for n in KEY_NAMES],
         *[V.present(F.col(_c("_v_", n))).alias(_c("_u_", n)) for n in KEY_NAMES],
         *[V.string_value(F.col(_c("_v_", n))).alias(_c("_s_", n)) for n in KEY_NAMES],
-    )
+    ]
+    stages.append(s2)
     # stage 3: trimmed identifiers and time texts, exact and canonical
     cols = [F.col(c) for c in base]
+    names3 = list(base)
     cols.append(F.col(_c("_v_", "properties")).alias("props"))
+    names3.append("props")
     renamed = []
     for f in ID_FIELDS + TIME_FIELDS:
         names = (f,) + ALIASES[f]
@@ -129,28 +147,36 @@ def envelope_from_parsed(parsed: DataFrame) -> DataFrame:
         renamed.append(_first_usable(names)[1])
         if f in TIME_FIELDS:
             cols += [exact.alias("_t_" + f), canon.alias("_t_c_" + f)]
+            names3 += ["_t_" + f, "_t_c_" + f]
         else:
             cols += [F.nullif(exact, F.lit("")).alias(f), F.nullif(canon, F.lit("")).alias("c_" + f)]
+            names3 += [f, "c_" + f]
     pnames = ("properties",) + ALIASES["properties"]
     cols.append(_pick(pnames, "_v_").alias("c_props"))
+    names3.append("c_props")
     renamed.append(_first_usable(pnames)[1])
     ua_names = ("user_agent",) + ALIASES["user_agent"]
     cols += [F.col(_c("_s_", n)) for n in ua_names]
-    s3 = s2.select(*cols, F.array(*renamed).alias("_renamed_top"))
+    names3 += [_c("_s_", n) for n in ua_names]
+    stages.append([*cols, F.array(*renamed).alias("_renamed_top")])
+    names3.append("_renamed_top")
     # stage 4: times, and the fields read inside the canonical properties
     cprops = F.when(V.as_map(F.col("c_props")).isNotNull(), F.col("c_props"))
-    s4 = s3.select(
-        *[c for c in s3.columns if not c.startswith("_t_")],
+    inner = ("path",) + ALIASES["path"] + ("referrer",) + ALIASES["referrer"] + ua_names
+    keep4 = [c for c in names3 if not c.startswith("_t_")]
+    stages.append([
+        *keep4,
         *[iso_to_utc(F.col("_t_" + f)).alias(f) for f in TIME_FIELDS],
         *[iso_to_utc(F.col("_t_c_" + f)).alias("c_" + f) for f in TIME_FIELDS],
-        *[V.key(cprops, n).alias(_c("_pv_", n)) for n in ("path",) + ALIASES["path"] + ("referrer",) + ALIASES["referrer"] + ua_names],
-    )
-    inner = ("path",) + ALIASES["path"] + ("referrer",) + ALIASES["referrer"] + ua_names
-    s5 = s4.select(
-        *s4.columns,
+        *[V.key(cprops, n).alias(_c("_pv_", n)) for n in inner],
+    ])
+    names4 = keep4 + list(TIME_FIELDS) + ["c_" + f for f in TIME_FIELDS] + [_c("_pv_", n) for n in inner]
+    stages.append([
+        *names4,
         *[V.present(F.col(_c("_pv_", n))).alias(_c("_pu_", n)) for n in inner],
         *[F.nullif(strip_ws(V.string_value(F.col(_c("_pv_", n)))), F.lit("")).alias(_c("_ps_", n)) for n in inner],
-    )
+    ])
+    names5 = names4 + [_c("_pu_", n) for n in inner] + [_c("_ps_", n) for n in inner]
     extra, ren = [], []
     for f in ("path", "referrer"):
         names = (f,) + ALIASES[f]
@@ -172,11 +198,12 @@ def envelope_from_parsed(parsed: DataFrame) -> DataFrame:
     for n, c in zip(ua_names[1:], ins[1:]):
         ua_used = ua_used.when(c.isNotNull(), F.lit(n))
     ren.append(ua_used)
-    keep = [c for c in s5.columns if not c.startswith("_")]
-    return s5.select(
+    keep = [c for c in names5 if not c.startswith("_")]
+    stages.append([
         *keep, *extra,
         F.array_compact(F.concat(F.col("_renamed_top"), F.array(*ren))).alias("renamed"),
-    )
+    ])
+    return stages
 
 
 def events(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from eventlens.config import (
 )
 from eventlens.functions import pii as P
 from eventlens.functions import variant as V
-from eventlens.functions.plan import settle
+from eventlens.functions.plan import memo_columns, settle
 from eventlens.functions.text import strip_ws
 
 FINDING_COLUMNS = ("source", "line", "event_id", "tenant_id", "class", "reason", "action")
@@ -295,10 +295,19 @@ def with_row_findings(ev: DataFrame, rules: Rules = DEFAULT_RULES, keep: tuple =
     inputs are computed in one projection and the array in the next, so each
     input is evaluated once.
     """
-    doc, props = F.col("doc"), F.col("props")
     base = ["source", "line", "event_id", "tenant_id", *keep]
-    parts = ev.select(
-        *base,
+    inputs, terms, outputs = memo_columns(("row_findings", rules), lambda: _row_finding_columns(rules))
+    return ev.select(*base, *inputs).select(*base, *_ROW_INPUTS, *terms).select(*base, *outputs)
+
+
+# Rule inputs that the findings array reads besides the bot terms.
+_ROW_INPUTS = ("_missing", "_drift", "_tclass", "_ts", "_ra", "_kinds", "_privacy")
+
+
+def _row_finding_columns(rules: Rules):
+    """(rule inputs, bot terms, findings array) as Column lists; see with_row_findings."""
+    doc, props = F.col("doc"), F.col("props")
+    inputs = [
         missing_items(doc).alias("_missing"),
         drift_items(doc, props).alias("_drift"),
         time_class(F.col("ts"), F.col("received_at"), rules).alias("_tclass"),
@@ -307,16 +316,13 @@ def with_row_findings(ev: DataFrame, rules: Rules = DEFAULT_RULES, keep: tuple =
         agent_text(doc, props).alias("_ua"),
         P.pii_kinds(pii_hits_of(F.col("raw"), props)).alias("_kinds"),
         is_privacy_request(F.col("type")).alias("_privacy"),
-    )
+    ]
 
     def item(cls, seq, reason: Column) -> Column:
         c = cls if isinstance(cls, Column) else F.lit(cls)
         s = seq if isinstance(seq, Column) else F.lit(seq)
         return F.struct(c.alias("class"), s.cast("int").alias("seq"), reason.alias("reason")).cast(FINDING_T)
 
-    r = first_term(F.col("_ref"), rules.bot_terms)
-    a = first_term(F.col("_ua"), rules.bot_terms)
-    terms = parts.select("*", r.alias("_rterm"), a.alias("_aterm"))
     tcls = F.col("_tclass")
     singles = F.array_compact(F.array(
         F.when(tcls.isNotNull(), item(tcls, 0, _time_reason(tcls, F.col("_ts"), F.col("_ra"), rules))),
@@ -330,7 +336,9 @@ def with_row_findings(ev: DataFrame, rules: Rules = DEFAULT_RULES, keep: tuple =
         F.transform("_missing", lambda m: item(MISSING, m["seq"], _missing_reason(m))),
         singles,
     )
-    return terms.select(*base, items.alias("items"))
+    terms = [first_term(F.col("_ref"), rules.bot_terms).alias("_rterm"),
+             first_term(F.col("_ua"), rules.bot_terms).alias("_aterm")]
+    return inputs, terms, [items.alias("items")]
 
 
 def row_findings(ev: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
