@@ -137,3 +137,24 @@ def export_range(cleaned: DataFrame, tenant: str, start, end, columns: Sequence[
         .text(manifest or os.path.join(dest.rstrip("/") + "_manifest"))
     return spark.read.format(fmt).options(**({"header": "true", "inferSchema": "false"} if fmt == "csv" else {})) \
         .schema(rows.schema).load(dest) if fmt != "parquet" else spark.read.parquet(dest)
+
+
+# The archive read back over its full date range, in DuckDB SQL over event_lines:
+# every row unchanged, with the date of the dt=YYYY-MM-DD path segment.
+ARCHIVED_LINES_SQL = """
+SELECT source, line, raw,
+       TRY_CAST(NULLIF(regexp_extract(source, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS ingest_date
+FROM event_lines
+"""
+
+# Archive dates outside a 365-day retention window ending 2027-03-15, in DuckDB SQL over
+# event_lines: line count (blank lines included) and UTF-8 bytes per date.
+EXPIRED_ARCHIVE_DATES_SQL = """
+SELECT ingest_date, count(*) AS lines, sum(strlen(raw)) AS bytes
+FROM (
+  SELECT raw, TRY_CAST(NULLIF(regexp_extract(source, 'dt=(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE) AS ingest_date
+  FROM event_lines
+)
+WHERE ingest_date < DATE '2027-03-15' - INTERVAL 365 DAY
+GROUP BY ingest_date
+"""

@@ -6,9 +6,12 @@ of its query.
 """
 
 from eventlens.operators.monitors import CONSUMER_LAG_HOURLY_SQL
+from eventlens.operators.recovery import ARCHIVED_LINES_SQL, EXPIRED_ARCHIVE_DATES_SQL
 from eventlens.sources.lines import NON_BLANK_LINES_SQL
 
 QUERIES: dict[str, str] = {
     "scan_lines": NON_BLANK_LINES_SQL,
     "consumer_lag": CONSUMER_LAG_HOURLY_SQL,
+    "archive_raw_lines": ARCHIVED_LINES_SQL,
+    "retention_expired_dates": EXPIRED_ARCHIVE_DATES_SQL,
 }

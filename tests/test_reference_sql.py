@@ -27,7 +27,7 @@ def test_query_matches_sql(spark, data_root, name):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf, t + '.parquet')}')")
-    want_df = con.execute(QUERIES[name]).fetchdf()
+    want_df = con.execute(QUERIES[name]).to_arrow_table().to_pandas()
     got_df = getattr(Q, name)(spark, sf).toPandas()
     cols = list(got_df.columns)
     assert sorted(cols) == sorted(want_df.columns)
