@@ -1,6 +1,6 @@
 """Rule settings, finding classes and the alias table.
 
-The values below are the contract of the audit: class and action strings,
+The values below define what the audit reports: class and action strings,
 the alias table, the bot terms, the PII key hints and patterns. They are kept
 as plain literals so that Catalyst folds them into the plan.
 """
