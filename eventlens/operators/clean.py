@@ -53,9 +53,10 @@ def enrich_trusted(events: DataFrame, receipts: DataFrame) -> DataFrame:
     fill_t = F.col("tenant_id").isNull() & (F.col("_nt") == 1)
     fill_r = F.col("received_at").isNull() & (F.col("_nr") == 1)
     filled = F.array_compact(F.array(F.when(fill_t, F.lit("tenant_id")), F.when(fill_r, F.lit("received_at"))))
-    return j.withColumn("tenant_id", F.when(fill_t, F.col("_rt")).otherwise(F.col("tenant_id"))) \
+    # `filled` reads the fields before they are replaced
+    return j.withColumn("filled", filled) \
+        .withColumn("tenant_id", F.when(fill_t, F.col("_rt")).otherwise(F.col("tenant_id"))) \
         .withColumn("received_at", F.when(fill_r, F.col("_rr")).otherwise(F.col("received_at"))) \
-        .withColumn("filled", filled) \
         .drop("_nt", "_rt", "_nr", "_rr")
 
 
