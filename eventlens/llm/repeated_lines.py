@@ -106,7 +106,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     dropped = stage_table(dropped.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("_places")).withColumnRenamed("row", "_row"), "dropped_lines")
 
     text = F.coalesce(F.col("_doc")[text_col], F.lit(""))
-    rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64(id_col, text_col).alias("_row")).join(dropped, "_row", "left")
+    rows = docs.select(F.struct("*").alias("_doc"), F.xxhash64(id_col, text_col).alias("_row")).join(dropped.hint("merge"), "_row", "left")
     # The one-element array makes the lines a variable, so a text is split once.
     shorter = F.transform(F.array(F.split(text, "\n")), lambda lines: F.array_join(_without(lines, F.col("_places")), "\n"))[0]
     new = {text_col: F.when(F.col("_places").isNull(), text).otherwise(shorter)}
