@@ -132,7 +132,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keys = nodes.select("id", F.explode(bands).alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     members = stage_table(keys.join(shared, "band").select("band", "id", "size"), "band_members")
-    texts = rows.join(members.select("id").distinct(), "id", "left_semi")
+    texts = rows.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     texts = stage_table(nodes.join(texts, "id").select("id", "n", "sketch", "text"), "band_texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:

@@ -130,13 +130,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # One block of each content is enough to look its windows up.
     listed = parsed.filter("look_up").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "known")).alias("blocks"))
-    edges = rows.select("doc", "text").join(listed, "doc").mapInArrow(_windows(window), "doc long, start long, known boolean, hash long")
+    edges = rows.select("doc", "text").join(listed.hint("merge"), "doc").mapInArrow(_windows(window), "doc long, start long, known boolean, hash long")
     edges = stage_table(edges, "factor_ends")
     repeated = edges.groupBy("hash").agg(F.count("*").alias("places"), F.max("known").alias("known")).filter("places > 1 or known").select("hash")
     spans = edges.filter("not known").join(repeated, "hash").select("doc", "start", F.lit(window).cast("int").alias("n"))
     spans = spans.unionByName(parsed.filter("known").select("doc", "start", (F.col("n") + window - 1).alias("n")))
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
-    out = rows.join(spans, "doc", "left").select("id", "text", "spans").mapInArrow(
+    out = rows.join(spans.hint("merge"), "doc", "left").select("id", "text", "spans").mapInArrow(
         _without_spans, f"id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string, spans array<struct<start: long, n: int>>")
     return out.withColumnRenamed("id", id_col)
 
