@@ -11,8 +11,9 @@ expected by chance, are dropped; the others are compared on their full sets.
 Documents with equal sets are one node from the start. Within a group of
 candidates each member is first compared with a few members drawn at random,
 which joins nearly all of a large group of copies at a cost in proportion to its
-size. Members that are still apart are then compared with every other part of
-their group, so no link that could join two components is left out.
+size. For members that are still apart, an exact join on their rarest shingles names
+the only pairs that can still be similar enough, so no link that could join two
+components is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -32,7 +33,7 @@ REGISTERS = 128
 BAND = 4  # registers in a band
 MANTISSA = 10  # bits kept below the leading one
 MARGIN = 0.17  # an estimate this far below the threshold settles that two sets differ: over four standard errors
-DRAWS = 2  # turns of comparing with random members before the rest are compared with all
+DRAWS = 2  # turns of comparing with random members before the exact join of the rest
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _FLOORS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS)
@@ -105,6 +106,38 @@ def _confirm(words: int, similarity: float):
     return run
 
 
+def _shingles(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_blocks(batches, "text"):
+            sets = shingle_sets(texts, words)
+            row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([*(rows.column(c).take(pa.array(row)) for c in ("id", "part", "n")), pa.array(np.concatenate(sets).view(np.int64))], ["id", "part", "n", "shingle"])
+    return run
+
+
+def pairs_by_rare_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """All pairs (a, b) from different parts that can have so similar sets.
+
+    docs: id, part, n (size of its set) and text. Each set is put in order from the rarest shingle. If
+    two sets have c shingles in common, the first of these has at least c - 1 behind
+    it in both, so it stands near the front. Within a shingle, the part with the most documents is
+    only compared with the others, never with itself.
+    """
+    kind = docs.schema["id"].dataType.simpleString()
+    shingles = stage_table(docs.select("id", "part", "n", "text").mapInArrow(_shingles(words), f"id {kind}, part {kind}, n long, shingle long"), "shingles")
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("documents"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("documents", "shingle")) - 1
+    front = shingles.join(spread, "shingle").withColumn("place", place).filter(f"100 * place <= {100 - percent} * n and documents > 1")
+    front = stage_table(front.select("shingle", "id", "part", "n", "place"), "rare_shingles")
+
+    parts = front.groupBy("shingle", "part").agg(F.count("*").alias("size")).groupBy("shingle").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts"))
+    one = front.join(parts.filter("parts > 1"), "shingle").filter("part <> main").select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("id", "part", "n", "place")))
+    two = front.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("id", "part", "n", "place")))
+    common = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))  # shingles in common that the similarity asks for
+    near = (F.col("part_a") != F.col("part_b")) & (F.col("n_a") - F.col("place_a") >= common) & (F.col("n_b") - F.col("place_b") >= common)
+    return one.join(two, "shingle").filter(near).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The class of near copies that each document belongs to.
 
@@ -146,8 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             drawn = apart.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band", F.lit(turn)), "id"))["id"].alias("other"))
             pairs = apart.join(drawn, "band").filter("id <> other").select(*ordered("id", "other"))
         else:
-            one, two = apart.select("band", F.col("id").alias("x"), F.col("part").alias("p")), apart.select("band", F.col("id").alias("y"), F.col("part").alias("q"))
-            pairs = one.join(two, "band").filter("p < q").select(*ordered("x", "y"))
+            pairs = pairs_by_rare_shingles(texts.join(apart.select("id", "part").distinct(), "id"), words, round(100 * similarity))
         links = confirmed(pairs)
         if parts is not None:
             links = links.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b")))
