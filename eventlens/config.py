@@ -104,7 +104,6 @@ class Rules:
     stale_tolerance_s: lateness that makes an event stale; None switches the check off.
     burst_count / burst_window_s: more than burst_count page views within burst_window_s.
     duplicate_scope: 'tenant' groups ids by (tenant_id, event_id); 'global' by event_id.
-    pii_depth: property levels walked by the array-expression PII scan.
     """
 
     skew_tolerance_s: float = 5
@@ -113,7 +112,6 @@ class Rules:
     burst_count: int = 3
     burst_window_s: float = 1
     duplicate_scope: str = "tenant"
-    pii_depth: int = 12
     bot_terms: tuple[str, ...] = field(default=BOT_TERMS)
 
     @property

@@ -1,4 +1,4 @@
-"""Personal-data detection and masking inside property trees of any depth.
+"""Personal-data detection inside property trees of any depth.
 
 The walk is a breadth-first loop written as one `aggregate` expression: the
 accumulator holds the hits so far and the frontier of (path, key, value)
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.config import EMAIL_SEARCH, PHONE_PATTERN, PII_KEY_HINTS, REDACTED
+from eventlens.config import EMAIL_SEARCH, PHONE_PATTERN, PII_KEY_HINTS
 from eventlens.functions import variant as V
 
 NODE_T = "struct<path:string,key:string,v:variant>"
@@ -98,73 +98,3 @@ def pii_hits(props_map: Column, depth_bound: Column, root: str = "properties") -
 
 def pii_kinds(hits: Column) -> Column:
     return F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["kind"])))
-
-
-# ---- masking -------------------------------------------------------------------
-
-def _bind(value: Column, body) -> Column:
-    """body(x) with x bound to value, so that value is evaluated once however often body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-REDACT_T = "struct<v:variant,n:bigint>"
-
-
-def _mask_scalar(v: Column) -> Column:
-    """(masked variant, replacements) for a scalar: every e-mail match, else every phone match, in a string."""
-    def with_string(s: Column) -> Column:
-        counts = F.struct(
-            F.when(F.coalesce(s.contains("@"), F.lit(False)), F.regexp_count(s, F.lit(EMAIL_SEARCH)))
-            .otherwise(F.lit(0)).cast("bigint").alias("e"),
-            F.coalesce(F.regexp_count(s, F.lit(PHONE_PATTERN)), F.lit(0)).cast("bigint").alias("p"),
-        )
-
-        def with_counts(c: Column) -> Column:
-            return F.when(c["e"] > 0, F.struct(
-                F.regexp_replace(s, EMAIL_SEARCH, REDACTED).cast("variant").alias("v"), c["e"].alias("n"))) \
-                .when(c["p"] > 0, F.struct(
-                    F.regexp_replace(s, PHONE_PATTERN, REDACTED).cast("variant").alias("v"), c["p"].alias("n"))) \
-                .otherwise(F.struct(v.alias("v"), F.lit(0).cast("bigint").alias("n"))).cast(REDACT_T)
-
-        return F.when(s.isNull(), F.struct(v.alias("v"), F.lit(0).cast("bigint").alias("n")).cast(REDACT_T)) \
-            .otherwise(_bind(counts, with_counts))
-
-    return _bind(V.string_value(v), with_string)
-
-
-def _redact_level(v: Column, depth: int) -> Column:
-    """(masked variant, replacements) for v, descending `depth` more levels.
-
-    Objects and arrays share one lambda (an array is visited as a map from its
-    position), and every intermediate value is bound once, so the expression
-    grows linearly with depth.
-    """
-    if depth <= 0:
-        return _mask_scalar(v)
-
-    def entry(k: Column, x: Column) -> Column:
-        # array positions carry a NUL-prefixed key, which is never a hint
-        hinted = _hint_kind(k).isNotNull() & ~F.coalesce(F.is_variant_null(x), F.lit(True))
-        return F.when(hinted, F.struct(F.lit(REDACTED).cast("variant").alias("v"), F.lit(1).cast("bigint").alias("n"))) \
-            .otherwise(_redact_level(x, depth - 1)).cast(REDACT_T)
-
-    def with_shape(b: Column) -> Column:
-        m, a = b["m"], b["a"]
-        entries = F.when(m.isNotNull(), m).otherwise(
-            F.map_from_arrays(F.transform(a, lambda _x, i: F.concat(F.lit("\u0000"), i.cast("string"))), a))
-
-        def with_done(done: Column) -> Column:
-            n = F.aggregate(F.map_values(done), F.lit(0).cast("bigint"), lambda acc, r: acc + r["n"])
-            rebuilt = F.when(m.isNotNull(), F.to_variant_object(F.transform_values(done, lambda _k, r: r["v"]))) \
-                .otherwise(F.to_variant_object(F.transform(F.map_values(done), lambda r: r["v"])))
-            return F.struct(rebuilt.alias("v"), n.alias("n")).cast(REDACT_T)
-
-        container = _bind(F.transform_values(entries, entry), with_done)
-        return F.when(m.isNotNull() | a.isNotNull(), container).otherwise(_mask_scalar(v))
-
-    return _bind(F.struct(V.as_map(v).alias("m"), V.as_array(v).alias("a")), with_shape)
-
-
-def redact(v: Column, depth: int) -> Column:
-    """struct(v: masked variant, n: replacements), masking `depth` levels below v."""
-    return _redact_level(v, depth)

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.config import DEFAULT_RULES, Rules
-from eventlens.functions import pii as P
 from eventlens.functions import variant as V
-from eventlens.functions.plan import memo_columns, settle
+from eventlens.functions.plan import settle
+from eventlens.functions.redact import redact_json_udf
 from eventlens.operators import audit as A
 from eventlens.operators import rules as R
 from eventlens.operators.parse import envelope_from_parsed, parse_lines
@@ -140,25 +140,12 @@ def redact_properties(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """Add properties_redacted (JSON text, null when properties are absent or null) and n_redacted.
 
     Values under key hints are replaced by '[REDACTED]' at any depth; other
-    strings have each e-mail (else each phone) match replaced. Levels down to
-    rules.pii_depth are rewritten by array expressions; the rare line nested
-    deeper goes through an exact Python rewrite on the executors.
+    strings have each e-mail (else each phone) match replaced. Redacting twice
+    changes nothing more.
     """
-    deep = P.level_bound(F.col("raw")) > rules.pii_depth
-    shallow_rows = events.where(~deep)
-    r = memo_columns(("redact", rules.pii_depth), lambda: [P.redact(F.col("props"), rules.pii_depth)])[0]
-    shallow = shallow_rows.select("*", r.alias("_r")).select(
-        *events.columns,
-        F.when(F.col("props").isNull() | F.is_variant_null(F.col("props")), F.lit(None).cast("string"))
-        .otherwise(F.to_json(F.col("_r.v"))).alias("properties_redacted"),
-        F.when(F.col("props").isNull() | F.is_variant_null(F.col("props")), F.lit(0).cast("bigint"))
-        .otherwise(F.col("_r.n")).alias("n_redacted"),
-    )
-    deep_rows = events.where(deep)
-    from eventlens.functions.deep_redact import redact_json_udf
-    d = deep_rows.select("*", redact_json_udf(F.to_json(F.col("props"))).alias("_d")).select(
-        *events.columns, F.col("_d.json").alias("properties_redacted"), F.col("_d.n").alias("n_redacted"))
-    return shallow.unionByName(d)
+    r = redact_json_udf(F.to_json(F.col("props")))
+    return events.select("*", r.alias("_r")).select(
+        *events.columns, F.col("_r.json").alias("properties_redacted"), F.coalesce("_r.n", F.lit(0)).cast("bigint").alias("n_redacted"))
 
 
 # ---- bot score -------------------------------------------------------------------------
@@ -307,11 +294,12 @@ def write_routes(cleaned: DataFrame, dest: str, dead_letter_dest: Optional[str]
 
 # ---- privacy erasure -------------------------------------------------------------------
 
-def privacy_erasure(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def privacy_erasure(parsed: DataFrame, archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(erased, remaining) for every delete_all_data request.
 
     erased: one row per (erased line, subject) with the subject's first request.
-    remaining: the object lines that are not erased. Joins use plain equality
+    remaining: every line of the archive (source, line, raw) that is not erased, as it was
+    received, blank and malformed ones included. Joins use plain equality
     on tenant, so lines without a tenant are never linked to a subject.
     """
     ev = canonicalise(parsed)
@@ -331,5 +319,5 @@ def privacy_erasure(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     erased = hits.join(s, ["tenant_id", "subject"]).select(
         "source", "line", "tenant_id", F.col("subject").alias("user_id"),
         F.col("req.source").alias("request_source"), F.col("req.line").alias("request_line"))
-    remaining = parsed.join(erased.select("source", "line"), ["source", "line"], "left_anti")
+    remaining = archive.join(erased.select("source", "line"), ["source", "line"], "left_anti")
     return erased, remaining

@@ -53,14 +53,15 @@ def retention_expired_dates(archive: DataFrame, as_of, retention_days: int = 365
 
 
 def reconcile_counts(raw_events: DataFrame, cleaned: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Per (tenant, day): raw first copies, accepted lines, stored distinct ids, gap and loss rate.
+    """Per (tenant, day): raw first copies, those of them accepted, stored distinct ids, gap and loss rate.
 
     raw_events: enriched canonical events with is_copy. Each side is aggregated
     to one row per tenant and day before the full outer joins.
     """
-    raw = raw_events.where(F.col("tenant_id").isNotNull() & F.col("received_at").isNotNull() & ~F.col("is_copy")) \
+    firsts = raw_events.where(F.col("tenant_id").isNotNull() & F.col("received_at").isNotNull() & ~F.col("is_copy"))
+    raw = firsts \
         .groupBy("tenant_id", F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("raw_events"))
-    acc = cleaned.where(F.col("route") == "accepted") \
+    acc = cleaned.where(F.col("route") == "accepted").join(firsts.select("source", "line"), ["source", "line"], "left_semi") \
         .groupBy("tenant_id", F.to_date("received_at").alias("day")).agg(F.count(F.lit(1)).alias("accepted"))
     st = warehouse.groupBy("tenant_id", F.to_date("received_at").alias("day")).agg(F.count_distinct("event_id").alias("stored"))
     j = raw.join(acc, ["tenant_id", "day"], "full_outer").join(st, ["tenant_id", "day"], "full_outer")

@@ -195,7 +195,7 @@ def clean_and_route_events(spark, data_dir, dest: Optional[str] = None):
 def privacy_erasure(spark, data_dir, dest: Optional[str] = None):
     """Erased lines per subject; writes the archive without them and the handled requests."""
     parsed = parse_lines(_lines(spark, data_dir))
-    erased, remaining = C.privacy_erasure(parsed)
+    erased, remaining = C.privacy_erasure(parsed, load(spark, data_dir, "event_lines"))
     erased = stage_table(erased, "erased")
     root = dest or work_path(spark, "erasure")
     remaining.select("source", "line", "raw").write.mode("overwrite").parquet(root.rstrip("/") + "/archive")
