@@ -57,6 +57,11 @@ def _size_before(rows: DataFrame) -> DataFrame:
     return rows.join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p"))).withColumn("before", F.col("parts_before") + F.col("within")).drop("part", "within", "parts_before", "s", "p")
 
 
+def _row_hash(id_col: str, text_col: str, source_col: str) -> Column:
+    """The same number for rows that the mix can't tell apart: equal id, source and text."""
+    return F.xxhash64(id_col, source_col, F.col(source_col).isNull(), text_col)
+
+
 def copies_to_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = 3, seed: int = 1) -> DataFrame:
     """How often each document goes into a mix as large as docs, with sources in the given weights.
 
@@ -71,17 +76,17 @@ def copies_to_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
     gets the whole copies only; equal rows may differ in copies by one. A null id is a value
     like others. An empty table gives an empty result.
     """
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    rows = docs.select(_row_hash(id_col, text_col, source_col).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     rows = stage_table(rows, "document_sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     sizes = sizes.join(weights.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    targets = source_targets(sizes, most).withColumn("whole", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+    targets = source_targets(sizes, most).withColumn("whole", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)))
     targets = stage_table(targets.withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "source_targets")
 
     # Pareto ranks: random odds by inclusion odds. The mean document of a source has the odds
     # of the share that is left; others in proportion to their size.
     u = (F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    share = F.col("left") / F.col("source_size")
+    share = F.try_divide(F.col("left"), F.col("source_size"))
     rank = u / (1 - u) / (share / (1 - share) * F.col("size"))
     drawn = rows.filter("size > 0").join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).filter("left >= 1 and whole < " + str(most))
     waiting = drawn.select("row", "id", "source", "size", "left", (rank / (1 + rank)).alias("place"))
@@ -103,11 +108,12 @@ def copies_to_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
 def mix_sources(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", most: int = 3, seed: int = 1) -> DataFrame:
     """The mix itself: the rows of docs, each as often as copies_to_mix says, with the columns of docs."""
     copies = copies_to_mix(docs, weights, id_col, text_col, source_col, most, seed)
-    # Equal rows are interchangeable, so each gets its part of all their copies.
+    # Equal rows are interchangeable, so they share all their copies evenly; the first ones take what is over.
     total = copies.groupBy("row").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).filter("copies > 0").withColumnRenamed("row", "_row")
-    one = docs.select(F.struct("*").alias("doc"), F.xxhash64(id_col, text_col).alias("_row")).join(total, "_row")
-    each = F.ceil(F.col("copies") / F.col("rows"))
-    return one.select("doc", F.explode(F.sequence(F.lit(1), each))).select("doc.*")
+    one = docs.select(F.struct("*").alias("doc"), _row_hash(id_col, text_col, source_col).alias("_row")).join(total, "_row")
+    number = F.row_number().over(Window.partitionBy("_row").orderBy(F.xxhash64("doc")))
+    each = F.floor((F.col("copies") + F.col("rows") - number) / F.col("rows")).cast("int")
+    return one.select("doc", each.alias("n")).filter("n > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("n")))).select("doc.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

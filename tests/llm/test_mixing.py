@@ -1,6 +1,6 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
-from eventlens.llm.mixing import copies_to_mix, cycling_weights
+from eventlens.llm.mixing import copies_to_mix, cycling_weights, mix_sources
 
 
 def expected_targets(sizes, weights, most=3):
@@ -28,3 +28,15 @@ def test_words_taken_come_near_the_targets(spark):
     for r in got:
         assert abs(r.target - want[r.source]) < 1e-6
     assert all(abs(taken[s] - want[s]) <= 6 for s in want)
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, "a b c", "x", 0)] * 3 + [(1, "a b c", "y", 1)] * 2 + [(2, "d e", "y", 2), (3, None, None, 3), (None, "f", "x", 4)] + [(i, "g h", "x", i) for i in range(10, 30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row int")
+    weights = cycling_weights(docs)
+    want = Counter()
+    for r in copies_to_mix(docs, weights).collect():
+        want[r.id, r.source] += r.copies
+    got = Counter((r.doc_id, r.source) for r in mix_sources(docs, weights).collect())
+    assert got == +want
+    assert mix_sources(docs.limit(0), weights).count() == 0
