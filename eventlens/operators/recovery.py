@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import utf8_bytes
+from eventlens.sources.staging import stage_table
 
 INGEST_DATE = r"dt=(\d{4}-\d{2}-\d{2})"
 
@@ -104,6 +105,20 @@ def replay_missing(accepted: DataFrame, warehouse: DataFrame, start, end) -> Dat
     return cand.join(warehouse.select("tenant_id", "event_id"), ["tenant_id", "event_id"], "left_anti")
 
 
+def append_missing(accepted: DataFrame, warehouse: DataFrame, start, end, dest: str) -> DataFrame:
+    """Append to the table at `dest` the rows that :func:`replay_missing` finds; returns the rows added.
+
+    Rows that `dest` already holds count as stored, so a second run with the same range adds nothing.
+    """
+    spark = accepted.sparkSession
+    spark.createDataFrame([], accepted.schema).write.mode("append").parquet(dest)  # the first run has no table yet
+    keys = ("tenant_id", "event_id")
+    stored = warehouse.select(*keys).unionByName(spark.read.parquet(dest).select(*keys))
+    added = stage_table(replay_missing(accepted, stored, start, end), "replayed")
+    added.write.mode("append").parquet(dest)
+    return added
+
+
 def retry_status(route: Column, attempt: Column, max_attempts: int) -> Column:
     return F.when(route.isin("accepted", "privacy"), F.lit("recovered")) \
         .when(attempt >= max_attempts, F.lit("exhausted")).otherwise(F.lit("pending"))

@@ -279,24 +279,34 @@ def reconcile_event_sets(spark, data_dir):
     return RC.reconcile_events(accepted, load(spark, data_dir, "warehouse_events"))
 
 
-def replay_missing_events(spark, data_dir, start: str = "2026-03-01", end: str = "2026-04-01"):
-    accepted = _cleaned(spark, data_dir).where(F.col("route") == "accepted")
-    return RC.replay_missing(accepted, load(spark, data_dir, "warehouse_events"), start, end) \
+def replay_missing_events(spark, data_dir, start: str = "2026-03-01", end: str = "2026-04-01",
+                          dest: Optional[str] = None):
+    """Append accepted events that the warehouse lacks to the table at dest; returns the rows added."""
+    accepted = _cleaned(spark, data_dir).where(F.col("route") == "accepted") \
         .select(*C.CLEAN_COLUMNS[:2], *C.CLEAN_COLUMNS[3:])
+    return RC.append_missing(accepted, load(spark, data_dir, "warehouse_events"), start, end,
+                             dest or work_path(spark, "replay"))
 
 
-def retry_dead_letters(spark, data_dir, max_attempts: int = 5):
+def retry_dead_letters(spark, data_dir, max_attempts: int = 5, dest: Optional[str] = None):
+    """Route dead letters again. Writes recovered lines to `<dest>/recovered`, as cleaned rows, and
+    pending dead letters with their new attempt count to `<dest>/pending`; returns every outcome."""
     configure(spark)
     dl = load(spark, data_dir, "dead_letters")
     # every dead letter of one line carries that line's text, so one routing per line suffices
     lines = dl.select("source", "line", "raw").dropDuplicates(["source", "line"])
     routed = C.clean_rows(parse_lines(lines), load(spark, data_dir, "gateway_receipts"),
                           load(spark, data_dir, "clock_offsets"), copy_rule=False)
+    routed = stage_table(routed.select(*C.CLEAN_COLUMNS), "retried_lines")
     j = dl.join(routed.select("source", "line", "route"), ["source", "line"], "left")
     attempt = (F.col("attempt") + 1).cast("int")
     route = F.coalesce(F.col("route"), F.lit("quarantine"))
-    return j.select("dl_id", "source", "line", attempt.alias("attempt"), route.alias("route"),
-                    RC.retry_status(route, attempt, max_attempts).alias("status"))
+    status = RC.retry_status(route, attempt, max_attempts)
+    root = (dest or work_path(spark, "retry")).rstrip("/")
+    routed.where(F.col("route").isin("accepted", "privacy")).write.mode("overwrite").parquet(root + "/recovered")
+    j.where(status == "pending").withColumn("attempt", attempt).select(dl.columns) \
+        .write.mode("overwrite").parquet(root + "/pending")
+    return j.select("dl_id", "source", "line", attempt.alias("attempt"), route.alias("route"), status.alias("status"))
 
 
 # ---- monitors ------------------------------------------------------------------------
@@ -448,7 +458,7 @@ def stream_traffic_metrics(spark, data_dir, size: str = "1 hour", slide: Optiona
     root, ckpt = _stream_paths(spark, "stream_traffic", dest)
     SJ.start_traffic(_line_stream(spark, data_dir), root + "/windows", ckpt, size, slide, lateness,
                      available_now=True).awaitTermination()
-    return spark.read.parquet(root + "/windows")
+    return SJ.read_traffic(spark, root + "/windows")
 
 
 def stream_visitor_state(spark, data_dir, ttl: str = "24 hours", ttl_us: int = SJ.DAY_US,
