@@ -219,6 +219,11 @@ def resolve_identities(spark, data_dir, backfill: bool = False):
     return I.resolve_identity(canon, I.identity_map(canon), backfill)
 
 
+def identity_backfill(spark, data_dir):
+    """Events with their visitor's user, where a later identification also covers earlier anonymous events."""
+    return resolve_identities(spark, data_dir, backfill=True)
+
+
 def identity_conflicts(spark, data_dir):
     return I.identity_conflicts(I.identity_map(_canon(spark, data_dir)))
 
@@ -458,7 +463,16 @@ def stream_traffic_metrics(spark, data_dir, size: str = "1 hour", slide: Optiona
     root, ckpt = _stream_paths(spark, "stream_traffic", dest)
     SJ.start_traffic(_line_stream(spark, data_dir), root + "/windows", ckpt, size, slide, lateness,
                      available_now=True).awaitTermination()
-    return SJ.read_traffic(spark, root + "/windows")
+    return SJ.read_traffic(spark, root + "/windows").drop("open")
+
+
+def stream_late_windows(spark, data_dir, size: str = "1 hour", slide: Optional[str] = None,
+                        dest: Optional[str] = None):
+    """Traffic windows that count every event, however late, and tell which were still open at the end."""
+    root, ckpt = _stream_paths(spark, "stream_late_windows", dest)
+    SJ.start_traffic(_line_stream(spark, data_dir), root + "/windows", ckpt, size, slide, lateness=None,
+                     available_now=True).awaitTermination()
+    return SJ.read_traffic(spark, root + "/windows").drop("visitors")
 
 
 def stream_visitor_state(spark, data_dir, ttl: str = "24 hours", ttl_us: int = SJ.DAY_US,

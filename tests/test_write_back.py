@@ -31,3 +31,22 @@ def test_traffic_windows_hold_every_event(spark, data_root):
     windows = Q.stream_traffic_metrics(spark, f"{data_root}/sf0.001", lateness="60 days")
     assert windows.count() == windows.select("tenant_id", "window_start").distinct().count()
     assert total(windows) == total(Q.traffic_profile(spark, f"{data_root}/sf0.001"))
+
+
+def test_late_windows_tell_which_are_open(spark, data_root):
+    windows = Q.stream_late_windows(spark, f"{data_root}/sf0.001").collect()
+    profile = Q.traffic_profile(spark, f"{data_root}/sf0.001")
+    assert sum(w.events for w in windows) == profile.agg(F.sum("events")).first()[0]
+    still_open = {w.window_end for w in windows if w.open}
+    assert still_open == {max(w.window_end for w in windows)}
+
+
+def test_backfill_adds_users_to_unresolved_events_only(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    plain = {(r.source, r.line): r for r in Q.resolve_identities(spark, data).collect()}
+    filled = Q.identity_backfill(spark, data).collect()
+    assert len(filled) == len(plain)
+    for r in filled:
+        old = plain[r.source, r.line]
+        assert old.resolved_by is None if r.resolved_by == "backfill" else r == old
+    assert any(r.resolved_by == "backfill" for r in filled)
