@@ -84,7 +84,7 @@ def near_products(data: DataFrame, queries: DataFrame, k: int = 20, id_col: str
     one = lambda rows: usable_vectors(rows, id_col, vector_col).filter(F.exists("vector", lambda x: x != 0)).groupBy("id").agg(F.min("vector").alias("vector"))
     data, queries = stage_table(one(data), "vectors"), stage_table(one(queries), "queries")
     shards, parts = -(-data.count() // shard) or 1, -(-queries.count() // ASKED) or 1
-    found = search_blocks(data.withColumn("group", F.lit(0)), queries.withColumn("group", F.lit(0)), F.lit(shards).cast("long"), parts, _search(k, factor, leaf))
+    found = search_blocks(data, queries, F.lit(shards).cast("long"), parts, _search(k, factor, leaf))
     return highest(found, k)
 
 
