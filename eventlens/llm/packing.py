@@ -9,7 +9,9 @@ times each is used. Spark then gives every document a place in one of them.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -27,37 +29,38 @@ SLICES = 256  # parts in which the documents of one length are numbered
 def fillings(room: int, counts: dict[int, int], most: int = 4, steps: int = 400) -> list[tuple[int, ...]]:
     """Undominated ways to fill `room` from the lengths in counts, least waste first.
 
-    Lengths are tried from the largest down, so the first filling found is the best fit. A
-    branch is left once it can't waste less than the worst filling kept. A filling is
+    Lengths are tried from the largest down, each as often as it fits, so the first filling
+    found is the best fit; it is always completed, however few `steps` there are. Going back,
+    the search takes one document fewer of a length. A filling is
     dominated if one of its lengths could give way to a longer one that is free, or if
     another document would still fit.
     """
     lengths = sorted((x for x, n in counts.items() if n and x <= room), reverse=True)
-    free = set(lengths)
-    if not lengths:
-        return [()]
     found: list[tuple[int, tuple[int, ...]]] = []
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    while stack and steps:
+    stack: list[tuple[int, int, int, dict[int, int]]] = []
+
+    def go_on(at: int, left: int, chosen: dict[int, int]) -> None:
+        at = max(at, bisect_left(lengths, -left, key=neg))
+        times = min(left // lengths[at], counts[lengths[at]]) if at < len(lengths) else 0
+        stack.append((at, times, left, chosen))
+
+    go_on(0, room, {})
+    while stack and (steps > 0 or not found):
         steps -= 1
-        at, left, chosen = stack.pop()
-        if left in free and counts[left] > chosen.count(left):  # exactly full
-            found.append((0, (*chosen, left)))
-            if len(found) >= most:
-                break
+        at, times, left, chosen = stack.pop()
+        if at < len(lengths):
+            length = lengths[at]
+            if times and length < left and at + 1 < len(lengths):  # fewer of the shortest would only waste room
+                stack.append((at, times - 1, left, chosen))
+            go_on(at + 1, left - times * length, chosen | {length: times})
             continue
-        while at < len(lengths) and (lengths[at] > left or counts[lengths[at]] <= chosen.count(lengths[at])):
-            at += 1
-        if at == len(lengths):
-            spare = [x for x in range(1, left + 1) if x in free and counts[x] > chosen.count(x)]
-            longer = any(x in free and counts[x] > chosen.count(x) for y in set(chosen) for x in range(y + 1, y + left + 1)) if left < 64 else False
-            if not spare and (not longer or not found):
-                found.append((left, chosen))
-            continue
-        stack.append((at + 1, left, chosen))
-        stack.append((at, left - lengths[at], (*chosen, lengths[at])))
-    best = sorted(set(found), key=lambda f: (f[0], len(f[1])))[:most]
-    return [f for _, f in best] or [()]
+        spare = any(counts[x] > chosen.get(x, 0) for x in lengths[bisect_left(lengths, -left, key=neg):])
+        longer = left < 64 and any(counts.get(x, 0) > chosen.get(x, 0) for y, n in chosen.items() if n for x in range(y + 1, y + left + 1))
+        if not spare and (not longer or not found):
+            found.append((left, tuple(x for x, n in chosen.items() for _ in range(n))))
+            if not left and len(found) >= most:
+                break
+    return [f for _, f in sorted(found, key=lambda f: (f[0], len(f[1])))[:most]]
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, nodes: int = 20_000) -> list[tuple[int, tuple[int, ...]]]:

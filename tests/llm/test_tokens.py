@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from eventlens.llm.packing import pack_documents
+from eventlens.llm.packing import fillings, pack_documents, plan_sequences
 from eventlens.llm.token_store import read_tokens, write_tokens
 from eventlens.llm.tokens import default_tokenizer
 
@@ -33,3 +33,13 @@ def test_store_and_sequences_hold_all_ids(spark, tmp_path):
         assert p.offset == ends.get(p.sequence_id, 0)
         ends[p.sequence_id] = p.offset + p.length
     assert max(ends.values()) <= 2048
+
+
+def test_short_documents_fill_sequences(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "IF(id % 2 = 0, '', NULL) AS text")
+    places = {(r.sequence_id, r.offset) for r in pack_documents(docs).collect()}
+    assert len(places) == 5000 and {s for s, _ in places} == {0, 1, 2}
+
+    counts = {1: 5000, 2: 300, 3: 4000, 5: 2500, 1500: 4}
+    assert sum(times for times, _ in plan_sequences(counts)) == -(-sum(x * n for x, n in counts.items()) // 2048)
+    assert fillings(10, {4: 1, 3: 1, 1: 9}, steps=1) == [(4, 3, 1, 1, 1)]
