@@ -78,16 +78,16 @@ def copies_to_mix(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", t
     """
     rows = docs.select(_row_hash(id_col, text_col, source_col).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
     rows = stage_table(rows, "document_sizes")
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.round(F.exp(F.avg(F.ln(F.when(F.col("size") > 0, F.col("size")))))).alias("usual_size"))
     sizes = sizes.join(weights.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     targets = source_targets(sizes, most).withColumn("whole", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0)))
     targets = stage_table(targets.withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")), "source_targets")
 
-    # Pareto ranks: random odds by inclusion odds. The mean document of a source has the odds
-    # of the share that is left; others in proportion to their size.
+    # Pareto ranks: random odds by inclusion odds, which are in proportion to a document's size.
+    # Only the order within a source counts, so sizes are taken relative to the source's usual
+    # (geometric mean) size: that spreads the places over all parts.
     u = (F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)
-    share = F.try_divide(F.col("left"), F.col("source_size"))
-    rank = u / (1 - u) / (share / (1 - share) * F.col("size"))
+    rank = u / (1 - u) / (F.col("size") / F.col("usual_size"))
     drawn = rows.filter("size > 0").join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).filter("left >= 1 and whole < " + str(most))
     waiting = drawn.select("row", "id", "source", "size", "left", (rank / (1 + rank)).alias("place"))
     taken = None

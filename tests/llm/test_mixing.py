@@ -1,5 +1,8 @@
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from eventlens.llm import mixing
 from eventlens.llm.mixing import copies_to_mix, cycling_weights, mix_sources
 
 
@@ -40,3 +43,12 @@ def test_repeated_rows_share_their_copies(spark):
     got = Counter((r.doc_id, r.source) for r in mix_sources(docs, weights).collect())
     assert got == +want
     assert mix_sources(docs.limit(0), weights).count() == 0
+
+
+def test_long_documents_spread_over_all_parts(spark, monkeypatch):
+    ranked, size_before = [], mixing._size_before
+    monkeypatch.setattr(mixing, "_size_before", lambda rows: ranked.append(rows) or size_before(rows))
+    docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', 1000) AS text", "IF(id < 3000, 'a', 'b') AS source")
+    copies_to_mix(docs, cycling_weights(docs, weights=(1, 1)))
+    parts = ranked[0].groupBy("source", F.floor(F.col("place") * mixing.PARTS).alias("part")).count().collect()
+    assert max(r["count"] for r in parts) < 30
