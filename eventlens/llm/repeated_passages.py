@@ -1,15 +1,14 @@
-"""Removal of passages that stand elsewhere in the corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that stand elsewhere in the corpus, by blocks cut where their content says.
 
 Every text is cut into blocks at places that depend only on the words around them:
 a block is a run of windows (35 words each) whose smallest 8-word hash, the anchor, is
 at the same place. Equal passages are therefore cut alike wherever they stand, and the
-table of blocks is an index of the whole corpus to parse against.
+table of blocks is an index of the whole corpus.
 
-A document is then parsed greedily: blocks whose whole content is also found
-elsewhere join into factors, copies of indexed text. Where a factor ends, the next
-block shares only its anchor with the index; there each window is looked up by
-itself. A window covered by a factor or found by that look-up is repeated, and its
-words go. Only blocks with a shared anchor and a content of their own are looked at
+Blocks whose whole content is also found elsewhere are repeated as they are; grouping
+by a hash of the content finds them. Where a passage ends, the next block shares only its
+anchor with others; there each window is looked up by its own hash. A window in a
+repeated block or found by that look-up is repeated, and its words go. Only blocks with a shared anchor and a content of their own are looked at
 window by window, so the work follows the ends of passages, not their number of copies.
 """
 
