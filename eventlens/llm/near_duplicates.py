@@ -6,7 +6,8 @@ position of the leading one bit and the ten bits after it. Documents that
 agree in all four registers of one of 32 bands become candidates. Two
 documents with similarity 0.8 share no band about once in 10 million pairs.
 Candidates whose registers agree too rarely, after taking off the agreement
-expected by chance, are dropped; the others are compared on their full sets.
+expected by chance, are dropped; the others are compared on their full sets, as are all
+candidates with fewer shingles than registers, for which the agreement says too little.
 
 Documents with equal sets are one node from the start. Within a group of
 candidates each member is first compared with a few members drawn at random,
@@ -38,6 +39,7 @@ DRAWS = 2  # turns of comparing with random members before the exact join of the
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _FLOORS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(64 - _BUCKET_BITS)
 _PROBES = np.random.Generator(np.random.PCG64(7)).integers(0, REGISTERS, (32, REGISTERS))
+_ORDERS = np.random.Generator(np.random.PCG64(8)).random((REGISTERS, REGISTERS))
 
 
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
@@ -61,9 +63,9 @@ def registers(sets: list[np.ndarray]) -> np.ndarray:
     found = least[rows]
     for probe in _PROBES:
         found = np.where(found == 0, least[rows][:, probe], found)
-    for i in np.flatnonzero((found == 0).any(1)):  # sets of a few shingles: the next full bucket
+    for i in np.flatnonzero((found == 0).any(1)):  # sets of a few shingles: the first full bucket in an order of its own
         full, gaps = np.flatnonzero(least[rows[i]]), np.flatnonzero(found[i] == 0)
-        found[i, gaps] = least[rows[i], full[np.searchsorted(full, _PROBES[0, gaps]) % len(full)]]
+        found[i, gaps] = least[rows[i], full[_ORDERS[np.ix_(gaps, full)].argmin(1)]]
     least[rows] = found
     bits = least.astype(np.float64).view(np.uint64) >> np.uint64(52 - MANTISSA)  # exponent and leading bits below it
     return np.where(least == 0, 0, np.minimum(bits - np.uint64(1023 << MANTISSA), np.uint64(65535))).astype("<u2")
@@ -97,6 +99,7 @@ def _confirm(words: int, similarity: float):
             regs = [np.frombuffer(b"".join(rows.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("sketch_a", "sketch_b")]
             sizes = [rows.column(c).to_numpy().astype(float) for c in ("n_a", "n_b")]
             likely = estimated_similarity(*regs, *sizes) >= similarity - MARGIN
+            likely |= np.minimum(*sizes) < REGISTERS
             likely &= 100 * np.minimum(*sizes) >= percent * np.maximum(*sizes)
             at = np.flatnonzero(likely)
             a, b = shingle_sets([left[i] for i in at], words), shingle_sets([right[i] for i in at], words)

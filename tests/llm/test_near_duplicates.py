@@ -43,6 +43,15 @@ def test_classes_match_brute_force(spark):
     assert len({c for _, c in got.values()}) > 10
 
 
+def test_short_texts_with_one_more_word_are_linked(spark):
+    rows = []
+    for i in range(0, 6000, 2):
+        text = " ".join(f"w{i}x{k}" for k in range(7))
+        rows += [(i, text), (i + 1, f"{text} more")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_one_document_of_each_class_stays(spark):
     text = "one two three four five six seven"
     docs = spark.createDataFrame([(5, text, 1), (3, text.upper(), 2), (None, text, 3), (9, None, 4), (3, text, 5)], "doc_id long, text string, band int")
