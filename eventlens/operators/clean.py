@@ -1,5 +1,5 @@
 """Cleaning path: canonicalise, enrich, correct clocks, keep first copies,
-redact personal data, score bots, route lines and erase privacy subjects.
+redact personal data, score bots and route lines.
 
 Joins against the fixed tables (clock offsets) broadcast them: they hold a
 few rows per tenant. Joins against tables that grow with the traffic (gateway
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.config import DEFAULT_RULES, Rules
-from eventlens.functions import variant as V
 from eventlens.functions.plan import settle
 from eventlens.functions.redact import redact_json_udf
 from eventlens.operators import audit as A
 from eventlens.operators import rules as R
 from eventlens.operators.parse import envelope_from_parsed, parse_lines
 from eventlens.sources.staging import stage_table
+from eventlens.sources.versions import publish
 
 CANON = ("event_id", "tenant_id", "anonymous_id", "user_id", "type", "ts", "received_at")
 
@@ -273,51 +273,13 @@ CLEAN_COLUMNS = ("source", "line", "route", "event_id", "tenant_id", "anonymous_
                  "ts", "received_at", "properties_redacted")
 
 
-def write_routes(cleaned: DataFrame, dest: str, dead_letter_dest: Optional[str] = None) -> dict:
-    """Write the cleaned rows partitioned by route, raw text kept only for quarantine.
+def write_routes(cleaned: DataFrame, root: str) -> int:
+    """Publish the cleaned rows as the next version of `routes` and `dead_letters` under `root`.
 
-    Each write replaces its whole destination (overwrite mode commits through
-    the output committer, so a rerun leaves exactly the new result). Rejected
-    and quarantined lines also go to the dead-letter table with their raw text.
+    routes is partitioned by route and keeps raw text only for quarantined lines; rejected and
+    quarantined lines are also dead letters, with their raw text. Both tables switch at once,
+    so readers never see a half-written run (see read_published).
     """
-    out = cleaned.select(*CLEAN_COLUMNS, "reason",
-                         F.when(F.col("route") == "quarantine", F.col("raw")).alias("raw"))
-    out.write.mode("overwrite").partitionBy("route").parquet(dest)
-    paths = {"routes": dest}
-    if dead_letter_dest:
-        cleaned.where(F.col("route").isin("rejected", "quarantine")).select(
-            "source", "line", "raw", F.col("reason").alias("error"), "route",
-        ).write.mode("overwrite").parquet(dead_letter_dest)
-        paths["dead_letters"] = dead_letter_dest
-    return paths
-
-
-# ---- privacy erasure -------------------------------------------------------------------
-
-def privacy_erasure(parsed: DataFrame, archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(erased, remaining) for every delete_all_data request.
-
-    erased: one row per (erased line, subject) with the subject's first request.
-    remaining: every line of the archive (source, line, raw) that is not erased, as it was
-    received, blank and malformed ones included. Joins use plain equality
-    on tenant, so lines without a tenant are never linked to a subject.
-    """
-    ev = canonicalise(parsed)
-    request = V.trimmed_id(V.key(F.when(V.as_map(F.col("props")).isNotNull(), F.col("props")), "request"))
-    base = settle(ev.select("source", "line", "tenant_id", "user_id", "anonymous_id", "type", request.alias("_request")))
-    reqs = base.where((F.col("type") == "privacy_request") & (F.col("_request") == "delete_all_data")
-                      & F.col("tenant_id").isNotNull() & F.col("user_id").isNotNull())
-    subjects = reqs.groupBy("tenant_id", "user_id").agg(F.min(A.location()).alias("req"))
-    links = base.where(F.col("anonymous_id").isNotNull()).join(subjects.select("tenant_id", "user_id"), ["tenant_id", "user_id"], "left_semi") \
-        .select("tenant_id", "anonymous_id", F.col("user_id").alias("subject")).distinct()
-    s = subjects.select("tenant_id", F.col("user_id").alias("subject"), "req")
-    by_user = base.select("source", "line", "tenant_id", F.col("user_id").alias("subject")) \
-        .join(s.select("tenant_id", "subject"), ["tenant_id", "subject"], "left_semi")
-    by_anon = base.select("source", "line", "tenant_id", "anonymous_id") \
-        .join(links, ["tenant_id", "anonymous_id"]).select("source", "line", "tenant_id", "subject")
-    hits = by_user.unionByName(by_anon).distinct()
-    erased = hits.join(s, ["tenant_id", "subject"]).select(
-        "source", "line", "tenant_id", F.col("subject").alias("user_id"),
-        F.col("req.source").alias("request_source"), F.col("req.line").alias("request_line"))
-    remaining = archive.join(erased.select("source", "line"), ["source", "line"], "left_anti")
-    return erased, remaining
+    routes = cleaned.select(*CLEAN_COLUMNS, "reason", F.when(F.col("route") == "quarantine", F.col("raw")).alias("raw"))
+    letters = cleaned.where(F.col("route").isin("rejected", "quarantine")).select("source", "line", "raw", F.col("reason").alias("error"), "route")
+    return publish(cleaned.sparkSession, root, {"routes": routes, "dead_letters": letters}, {"routes": ["route"]})

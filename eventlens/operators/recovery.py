@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 from typing import Optional, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import utf8_bytes
 from eventlens.sources.staging import stage_table
+from eventlens.sources.versions import publish
 
+ARCHIVED = "source string, line bigint, raw string, ingest_date date"
 INGEST_DATE = r"dt=(\d{4}-\d{2}-\d{2})"
 
 
@@ -37,8 +41,16 @@ def archive_raw(lines: DataFrame, path: str) -> None:
 
 
 def read_archive(spark, path: str, start_date=None, end_date=None) -> DataFrame:
-    """Archived lines with start_date <= ingest_date <= end_date (inclusive; None is open); pruned by partition."""
-    df = spark.read.parquet(path)
+    """Archived lines with start_date <= ingest_date <= end_date (inclusive; None is open); pruned by partition.
+
+    An archive that holds no line yet, or whose folder is not there yet, is empty.
+    """
+    try:
+        df = spark.read.schema(ARCHIVED).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        df = spark.createDataFrame([], ARCHIVED)
     if start_date is not None:
         df = df.where(F.col("ingest_date") >= F.lit(start_date).cast("date"))
     if end_date is not None:
@@ -119,6 +131,43 @@ def append_missing(accepted: DataFrame, warehouse: DataFrame, start, end, dest:
     return added
 
 
+def repair_warehouse(accepted: DataFrame, warehouse: DataFrame, root: str) -> DataFrame:
+    """Bring the warehouse in line with the accepted events, which hold one row per (tenant_id, event_id).
+
+    Missing events are inserted, rows that differ in type or ids take the accepted values, and of
+    several rows for one event only that with the smallest wh_id stays. Warehouse events that were never
+    accepted are left as they are, for people to look into. Published under `root`, all at once, are
+    the repaired `warehouse` and these rows (`review`); see read_published.
+
+    Returns one row per event: action ('insert', 'update', 'keep' or 'review'), removed_rows, and
+    type, anonymous_id and user_id after the repair.
+    """
+    keys = ["tenant_id", "event_id"]
+    stored = warehouse.select(*keys, F.struct(*(c for c in warehouse.columns if c not in keys)).alias("row"), F.row_number().over(Window.partitionBy(keys).orderBy("wh_id")).alias("copy"))
+    truth = accepted.select(*keys, F.struct(*COMPARED, "ts", "received_at", "properties_redacted").alias("truth"))
+    both = stage_table(stored.join(truth, keys, "full_outer"), "warehouse_and_truth")
+
+    last_id, last_batch = warehouse.agg(F.max("wh_id"), F.max("batch_id")).first()
+    own = {  # a new row's values for columns that the accepted event doesn't have
+        "wh_id": F.monotonically_increasing_id() + F.lit((last_id or 0) + 1), "batch_id": F.lit((last_batch or 0) + 1),
+        "consumed_at": F.current_timestamp(), "properties": F.coalesce("truth.properties_redacted", F.lit("{}")),
+        "ts": F.col("truth.ts"), "received_at": F.col("truth.received_at")}
+    types = dict(warehouse.dtypes)
+    value = lambda c: (F.when(F.col("truth").isNotNull(), F.col(f"truth.{c}")).otherwise(F.col(f"row.{c}")) if c in COMPARED
+                       else F.when(F.col("row").isNull(), own.get(c, F.lit(None))).otherwise(F.col(f"row.{c}")))
+    repaired = both.where("row IS NULL OR truth IS NULL OR copy = 1").select(*(F.col(c) if c in keys else value(c).cast(types[c]).alias(c) for c in warehouse.columns))
+    review = both.where("truth IS NULL").select(*(F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in warehouse.columns))
+    publish(warehouse.sparkSession, root, {"warehouse": repaired, "review": review})
+
+    differs = reduce(Column.__or__, (~F.col(f"row.{c}").eqNullSafe(F.col(f"truth.{c}")) for c in COMPARED))
+    action = F.when(F.col("row").isNull(), "insert").when(F.col("truth").isNull(), "review").when(differs, "update").otherwise("keep")
+    after = F.struct(*(value(c).alias(c) for c in COMPARED))
+    events = both.select(*keys, action.alias("action"), F.coalesce("copy", F.lit(1)).alias("copy"), after.alias("after"))
+    # `update` sorts after `keep`, and an event's other rows all share one action.
+    events = events.groupBy(keys).agg(F.max("action").alias("action"), (F.count("*") - 1).alias("more"), F.min_by("after", "copy").alias("after"))
+    return events.select(*keys, "action", F.when(F.col("action") == "review", 0).otherwise(F.col("more")).cast("bigint").alias("removed_rows"), "after.*")
+
+
 def retry_status(route: Column, attempt: Column, max_attempts: int) -> Column:
     return F.when(route.isin("accepted", "privacy"), F.lit("recovered")) \
         .when(attempt >= max_attempts, F.lit("exhausted")).otherwise(F.lit("pending"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventlens.config import DEFAULT_RULES, Rules
 from eventlens.operators import audit as A
 from eventlens.operators import clean as C
+from eventlens.operators import erasure as E
 from eventlens.operators import identity as I
 from eventlens.operators import monitors as M
 from eventlens.operators import recovery as RC
@@ -26,6 +27,7 @@ from eventlens.session import configure, work_path
 from eventlens.sources.lines import scan_lines as _scan
 from eventlens.sources.staging import stage_table
 from eventlens.sources.tables import load, table_path
+from eventlens.sources.versions import publish, read_published
 from eventlens.streaming import jobs as SJ
 from eventlens.streaming.source import line_stream
 
@@ -187,24 +189,33 @@ def _cleaned(spark, data_dir, copy_rule: bool = True):
 def clean_and_route_events(spark, data_dir, dest: Optional[str] = None):
     """Nightly cleaning: writes the routed table (by route) and the dead-letter table; returns the routed rows."""
     cleaned = stage_table(_cleaned(spark, data_dir), "cleaned")
-    root = dest or work_path(spark, "clean")
-    C.write_routes(cleaned, root.rstrip("/") + "/routes", root.rstrip("/") + "/dead_letters")
+    C.write_routes(cleaned, dest or work_path(spark, "clean"))
     return cleaned.select(*C.CLEAN_COLUMNS)
 
 
 def privacy_erasure(spark, data_dir, dest: Optional[str] = None):
-    """Erased lines per subject; writes the archive without them and the handled requests."""
-    parsed = parse_lines(_lines(spark, data_dir))
-    erased, remaining = C.privacy_erasure(parsed, load(spark, data_dir, "event_lines"))
+    """Erased lines per subject; publishes the archive without them and the handled requests under dest."""
+    lines = load(spark, data_dir, "event_lines")
+    erased, remaining = E.privacy_erasure(parse_lines(_lines(spark, data_dir)), lines)
     erased = stage_table(erased, "erased")
-    root = dest or work_path(spark, "erasure")
-    remaining.select("source", "line", "raw").write.mode("overwrite").parquet(root.rstrip("/") + "/archive")
-    erased.groupBy("tenant_id", "user_id", "request_source", "request_line").agg(
-        F.count(F.lit(1)).alias("erased_lines")).withColumn("handled_at", F.current_timestamp()) \
-        .write.mode("overwrite").parquet(root.rstrip("/") + "/requests")
+    requests = erased.groupBy("tenant_id", "user_id", "request_source", "request_line").agg(F.count("*").alias("erased_lines"))
+    publish(spark, dest or work_path(spark, "erasure"), {
+        "archive": remaining.select("source", "line", "raw"), "requests": requests.withColumn("handled_at", F.current_timestamp())})
     return erased
 
 
+def erase_subjects_everywhere(spark, data_dir, dest: Optional[str] = None):
+    """Erase subjects from the archive, landing files, warehouse and dead letters, and register them under dest;
+    returns the erased rows. Give dest as `erased` to replays, retries and exports to keep these subjects out."""
+    configure(spark)
+    stores = E.Stores(*(load(spark, data_dir, t) for t in ("event_lines", "landing_files", "warehouse_events", "dead_letters")))
+    return E.erase_everywhere(stores, dest or work_path(spark, "erasure"))
+
+
+def _not_erased(events, erased: Optional[str]):
+    return E.without_erased(events, read_published(events.sparkSession, erased, "erased_ids")) if erased else events
+
+
 # ---- identity and serving ---------------------------------------------------------
 
 def identity_map_build(spark, data_dir, dest: Optional[str] = None):
@@ -245,16 +256,9 @@ def dashboard_distinct_approx(spark, data_dir, grain: str = "hour"):
     return I.dashboard_rollup(_accepted_routes(spark, data_dir), grain, approx=True)
 
 
-def export_tenant_range(spark, data_dir, tenant: Optional[str] = None, start: str = "2026-03-01",
-                        end: str = "2026-04-01", columns: Sequence[str] = C.CLEAN_COLUMNS[:2] + C.CLEAN_COLUMNS[3:],
-                        fmt: str = "parquet", dest: Optional[str] = None):
-    """Export one tenant's accepted rows; by default the tenant with the most accepted rows."""
-    cleaned = stage_table(_cleaned(spark, data_dir), "cleaned")
-    if tenant is None:
-        top = cleaned.where(F.col("route") == "accepted").groupBy("tenant_id").count() \
-            .orderBy(F.desc("count"), "tenant_id").limit(1).collect()
-        tenant = top[0]["tenant_id"]
-    return RC.export_range(cleaned, tenant, start, end, list(columns), fmt, dest or work_path(spark, "export"))
+def export_tenant_range(spark, data_dir, tenant: str, start: str, end: str, columns: Sequence[str], fmt: str, dest: str, erased: Optional[str] = None):
+    """Export one tenant's accepted rows with start <= received_at < end; only `erased` (see erase_subjects_everywhere) may be left out."""
+    return RC.export_range(_not_erased(_cleaned(spark, data_dir), erased), tenant, start, end, list(columns), fmt, dest)
 
 
 # ---- archive and reconciliation -------------------------------------------------------
@@ -285,17 +289,24 @@ def reconcile_event_sets(spark, data_dir):
 
 
 def replay_missing_events(spark, data_dir, start: str = "2026-03-01", end: str = "2026-04-01",
-                          dest: Optional[str] = None):
+                          dest: Optional[str] = None, erased: Optional[str] = None):
     """Append accepted events that the warehouse lacks to the table at dest; returns the rows added."""
     accepted = _cleaned(spark, data_dir).where(F.col("route") == "accepted") \
         .select(*C.CLEAN_COLUMNS[:2], *C.CLEAN_COLUMNS[3:])
-    return RC.append_missing(accepted, load(spark, data_dir, "warehouse_events"), start, end,
+    return RC.append_missing(_not_erased(accepted, erased), load(spark, data_dir, "warehouse_events"), start, end,
                              dest or work_path(spark, "replay"))
 
 
-def retry_dead_letters(spark, data_dir, max_attempts: int = 5, dest: Optional[str] = None):
+def repair_warehouse(spark, data_dir, dest: Optional[str] = None):
+    """Insert, correct and deduplicate warehouse rows to match the accepted events; publishes the repaired warehouse under dest."""
+    accepted = _cleaned(spark, data_dir).where(F.col("route") == "accepted")
+    return RC.repair_warehouse(accepted, load(spark, data_dir, "warehouse_events"), dest or work_path(spark, "repair"))
+
+
+def retry_dead_letters(spark, data_dir, max_attempts: int = 5, dest: Optional[str] = None, erased: Optional[str] = None):
     """Route dead letters again. Writes recovered lines to `<dest>/recovered`, as cleaned rows, and
-    pending dead letters with their new attempt count to `<dest>/pending`; returns every outcome."""
+    pending dead letters with their new attempt count to `<dest>/pending`; returns every outcome.
+    Letters of subjects in the register `erased` are left out of all three."""
     configure(spark)
     dl = load(spark, data_dir, "dead_letters")
     # every dead letter of one line carries that line's text, so one routing per line suffices
@@ -303,6 +314,10 @@ def retry_dead_letters(spark, data_dir, max_attempts: int = 5, dest: Optional[st
     routed = C.clean_rows(parse_lines(lines), load(spark, data_dir, "gateway_receipts"),
                           load(spark, data_dir, "clock_offsets"), copy_rule=False)
     routed = stage_table(routed.select(*C.CLEAN_COLUMNS), "retried_lines")
+    if erased:
+        kept = _not_erased(routed, erased)
+        dl = dl.join(routed.join(kept, ["source", "line"], "left_anti").select("source", "line"), ["source", "line"], "left_anti").select(dl.columns)
+        routed = kept
     j = dl.join(routed.select("source", "line", "route"), ["source", "line"], "left")
     attempt = (F.col("attempt") + 1).cast("int")
     route = F.coalesce(F.col("route"), F.lit("quarantine"))

@@ -1,4 +1,4 @@
-"""The physical lines of JSONL landing files.
+"""The archived lines of JSONL landing files.
 
 A line is identified by (source, line): the file and its 1-based physical line
 number. Blank lines keep their number, so numbering has gaps after they are
@@ -7,77 +7,12 @@ dropped.
 
 from __future__ import annotations
 
-from typing import Optional, Sequence, Union
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import drop_one_trailing_cr, is_blank
 
 
-def read_jsonl(
-    spark: SparkSession,
-    paths: Union[str, Sequence[str]],
-    source_root: Optional[str] = None,
-) -> DataFrame:
-    """Read JSONL files as (source, line, raw), numbering lines from 1 within each file.
-
-    Spark's text source has no row index, so lines are numbered from the scan
-    itself: each file split is read by one task in file order, so a row's
-    position in its split plus the number of lines in the earlier splits of the
-    same file gives its line number. The per-split counts are one small row per
-    split, far fewer than lines; they are joined back by split.
-
-    source is the file path, made relative to `source_root` when it is given.
-    Every line is kept, blank ones included (see scan_lines to drop them).
-    """
-    if isinstance(paths, str):
-        paths = [paths]
-    text = (
-        spark.read.option("lineSep", "\n").text(list(paths))
-        .select(
-            F.col("value").alias("raw"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-        )
-    )
-    return number_lines(text, source_root)
-
-
-def number_lines(text: DataFrame, source_root: Optional[str] = None) -> DataFrame:
-    """(source, line, raw) from rows (raw, file_path, block_start) read in file order.
-
-    A row's position in its split plus the number of lines in the earlier
-    splits of the same file gives its line number. Used by the batch reader
-    and on each micro-batch of a JSONL stream.
-    """
-    text = text.select("raw", "file_path", "block_start", F.monotonically_increasing_id().alias("row_id"))
-    splits = (
-        text.groupBy("file_path", "block_start")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("row_id").alias("first_row"))
-    )
-    before = Window.partitionBy("file_path").orderBy("block_start") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select(
-        "file_path", "block_start", "first_row",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"),
-    )
-    numbered = text.join(splits, ["file_path", "block_start"])
-    source = F.col("file_path")
-    if source_root:
-        root = source_root.rstrip("/") + "/"
-        source = F.regexp_replace(source, r"^(file:)?/*", "/")
-        root_norm = "/" + root.lstrip("/")
-        if root_norm.startswith("/file:"):
-            root_norm = root_norm[len("/file:"):]
-        source = F.when(source.startswith(root_norm), source.substr(len(root_norm) + 1, 1 << 30)).otherwise(source)
-    return numbered.select(
-        source.alias("source"),
-        (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).cast("bigint").alias("line"),
-        F.col("raw"),
-    )
-
-
 def scan_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their numbers; raw loses one trailing carriage return."""
     raw = drop_one_trailing_cr(F.col("raw"))

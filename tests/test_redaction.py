@@ -6,7 +6,8 @@ import pandas as pd
 from conftest import lines_df
 
 from eventlens.functions.redact import redact_json_text
-from eventlens.operators.clean import canonicalise, privacy_erasure, redact_properties
+from eventlens.operators.clean import canonicalise, redact_properties
+from eventlens.operators.erasure import privacy_erasure
 from eventlens.operators.parse import parse_lines
 from eventlens.streaming.jobs import ingest_batch
 from eventlens.streaming.state import PROFILE_STATE, profile_state_fn

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from eventlens.plans import queries as Q
+from eventlens.sources.versions import read_published
 
 
 def test_second_replay_adds_nothing(spark, data_root, tmp_path):
@@ -50,3 +51,19 @@ def test_backfill_adds_users_to_unresolved_events_only(spark, data_root):
         old = plain[r.source, r.line]
         assert old.resolved_by is None if r.resolved_by == "backfill" else r == old
     assert any(r.resolved_by == "backfill" for r in filled)
+
+
+def test_erased_subjects_stay_out_of_replays_retries_and_exports(spark, data_root, tmp_path):
+    data, root = f"{data_root}/sf0.001", str(tmp_path / "erased")
+    Q.erase_subjects_everywhere(spark, data, dest=root)
+    ids = read_published(spark, root, "erased_ids").cache()
+    of_subjects = lambda rows: rows.join(ids, (rows.tenant_id == ids.tenant_id) & F.expr("id = CASE field WHEN 'user_id' THEN %s ELSE anonymous_id END" % "rows.user_id"), "left_semi")
+    replayed = Q.replay_missing_events(spark, data, dest=str(tmp_path / "replay"), erased=root)
+    assert replayed.count() and not of_subjects(replayed.alias("rows")).count()
+    retried = Q.retry_dead_letters(spark, data, dest=str(tmp_path / "retry"), erased=root)
+    assert 0 < retried.count() <= spark.read.parquet(f"{data}/dead_letters.parquet").count()
+    tenant = ids.first().tenant_id
+    columns = ["source", "line", "tenant_id", "user_id", "anonymous_id"]
+    exports = [Q.export_tenant_range(spark, data, tenant, "2026-03-01", "2026-04-01", columns, "parquet", str(tmp_path / f"export{i}"), erased=e) for i, e in enumerate([None, root])]
+    assert of_subjects(exports[0].alias("rows")).count() == exports[0].count() - exports[1].count() > 0
+    assert not of_subjects(exports[1].alias("rows")).count()
