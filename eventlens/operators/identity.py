@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.plan import settle
-from eventlens.operators import audit as A
+from eventlens.sources.staging import stage_table
 
 
 def identity_map(events: DataFrame) -> DataFrame:
@@ -41,32 +41,33 @@ def identity_map(events: DataFrame) -> DataFrame:
 def resolve_identity(events: DataFrame, identities: DataFrame, backfill: bool = False) -> DataFrame:
     """Attach resolved_user and resolved_by ('event', 'map', 'backfill') to events with a visitor.
 
-    One left range join: equal visitor and valid_from <= received_at <
-    valid_to (null valid_to open; zero-length intervals never match). With
-    backfill, each visitor's earliest mapping also covers all time before it.
+    The user of a visitor at an event's received_at is the one of the last run that began until
+    then. Events and beginnings of runs are put in one order per visitor and hour, and an hour starts
+    with the last user of the hours before it, so neither long histories nor busy visitors are paired
+    or sorted as a whole. With backfill, each visitor's earliest run also covers all time before it.
     """
-    ev = settle(events.select("source", "line", "tenant_id", "anonymous_id", "user_id", "received_at")).where(
+    visitor = ["tenant_id", "anonymous_id"]
+    ev = settle(events.select("source", "line", *visitor, "user_id", "received_at")).where(
         F.col("tenant_id").isNotNull() & F.col("anonymous_id").isNotNull())
-    spans = identities.select("tenant_id", "anonymous_id", F.col("user_id").alias("m_user"),
-                              "valid_from", "valid_to", F.lit("map").alias("how"))
-    if backfill:
-        first = identities.groupBy("tenant_id", "anonymous_id").agg(
-            F.min_by("user_id", F.struct("valid_from", "first_source", "first_line")).alias("m_user"),
-            F.min("valid_from").alias("valid_to"))
-        spans = spans.unionByName(first.select(
-            "tenant_id", "anonymous_id", "m_user", F.lit(None).cast("timestamp").alias("valid_from"),
-            "valid_to", F.lit("backfill").alias("how")))
-    e, s = ev.alias("e"), spans.alias("s")
-    cond = (F.col("e.tenant_id") == F.col("s.tenant_id")) & (F.col("e.anonymous_id") == F.col("s.anonymous_id")) \
-        & F.col("e.user_id").isNull() \
-        & (F.col("s.valid_from").isNull() | (F.col("s.valid_from") <= F.col("e.received_at"))) \
-        & (F.col("s.valid_to").isNull() | (F.col("e.received_at") < F.col("s.valid_to"))) \
-        & F.coalesce(F.col("s.valid_from") != F.col("s.valid_to"), F.lit(True))
-    j = e.join(s, cond, "left")
-    resolved = F.coalesce(F.col("e.user_id"), F.col("s.m_user"))
-    how = F.when(F.col("e.user_id").isNotNull(), F.lit("event")).otherwise(F.col("s.how"))
-    return j.select("e.source", "e.line", "e.tenant_id", "e.anonymous_id", "e.user_id",
-                    resolved.alias("resolved_user"), how.alias("resolved_by"))
+    begun = F.struct(F.col("valid_from").alias("at"), F.col("first_source").alias("source"), F.col("first_line").alias("line"))
+    runs = identities.select(*visitor, begun.alias("begun"), F.col("user_id").alias("mapped"), F.lit(None).cast("struct<source: string, line: bigint, user_id: string>").alias("event"))
+    # An event comes after all runs that began at its time, as nulls are ordered last.
+    seen = F.struct(F.col("received_at").alias("at"), F.lit(None).cast("string").alias("source"), F.lit(None).cast("bigint").alias("line"))
+    rows = runs.unionByName(ev.select(*visitor, seen.alias("begun"), F.lit(None).cast("string").alias("mapped"), F.struct("source", "line", "user_id").alias("event")))
+    rows = stage_table(rows.withColumn("hour", F.date_trunc("hour", "begun.at")), "visitor_timelines")
+
+    of_runs = rows.where("mapped IS NOT NULL").groupBy(*visitor, "hour").agg(F.min_by("mapped", "begun").alias("first"), F.max_by("mapped", "begun").alias("last"))
+    hours = rows.where("event IS NOT NULL").select(*visitor, "hour").distinct().join(of_runs, [*visitor, "hour"], "full_outer")
+    order = Window.partitionBy(*visitor).orderBy("hour")
+    hours = hours.where("hour IS NOT NULL").select(
+        *visitor, "hour", F.last("last", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.first("first", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("earliest"))
+    within = Window.partitionBy(*visitor, "hour").orderBy("begun.at", F.col("begun.source").asc_nulls_last(), "begun.line").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("current", F.last("mapped", ignorenulls=True).over(within)).where("event IS NOT NULL").join(hours, [*visitor, "hour"], "left")
+    own, mapped = F.col("event.user_id"), F.coalesce("current", "earlier")
+    before = F.col("earliest") if backfill else F.lit(None).cast("string")
+    how = F.when(own.isNotNull(), "event").when(mapped.isNotNull(), "map").when(before.isNotNull(), "backfill")
+    return rows.select("event.source", "event.line", *visitor, "event.user_id", F.coalesce(own, mapped, before).alias("resolved_user"), how.alias("resolved_by"))
 
 
 def identity_conflicts(identities: DataFrame) -> DataFrame:
