@@ -22,6 +22,7 @@ from eventlens.operators import monitors as M
 from eventlens.operators import recovery as RC
 from eventlens.operators import rules as R
 from eventlens.operators import usage as U
+from eventlens.operators import visitors as V
 from eventlens.operators.parse import canonical_events, events, parse_events as _parse_events, parse_lines, typed_events as _typed
 from eventlens.session import configure, work_path
 from eventlens.sources.lines import scan_lines as _scan
@@ -256,6 +257,13 @@ def dashboard_distinct_approx(spark, data_dir, grain: str = "hour"):
     return I.dashboard_rollup(_accepted_routes(spark, data_dir), grain, approx=True)
 
 
+def active_visitors(spark, data_dir, store: Optional[str] = None):
+    """Add the accepted events to the stored hourly summaries and read daily, 7-day and 28-day visitors from these."""
+    store = store or work_path(spark, "visitor_hours")
+    V.add_visitor_hours(_accepted_routes(spark, data_dir), store, batch=data_dir)
+    return V.active_visitors(spark, store)
+
+
 def export_tenant_range(spark, data_dir, tenant: str, start: str, end: str, columns: Sequence[str], fmt: str, dest: str, erased: Optional[str] = None):
     """Export one tenant's accepted rows with start <= received_at < end; only `erased` (see erase_subjects_everywhere) may be left out."""
     return RC.export_range(_not_erased(_cleaned(spark, data_dir), erased), tenant, start, end, list(columns), fmt, dest)

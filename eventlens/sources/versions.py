@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LISTED = "version long, name string, folder string, schema string, written_at timestamp"
+LISTED = "version long, run string, name string, folder string, schema string, written_at timestamp"
 
 
 def _versions(spark: SparkSession, root: str) -> DataFrame:
@@ -30,18 +30,19 @@ def _versions(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], LISTED)
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None) -> int:
+def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, Sequence[str]] | None = None, run: str | None = None) -> int:
     """Write `tables` under `root` as its next version and switch readers to them, all at once.
 
-    partition_by names the partition columns of some tables. Returns the number of the version.
+    partition_by names the partition columns of some tables. `run` names the run that writes, for
+    was_published to find. Returns the number of the version.
     """
     root = root.rstrip("/")
     version = (_versions(spark, root).agg(F.max("version")).first()[0] or 0) + 1
     folder = f"data/{version:06d}-{uuid.uuid4().hex}"
     for name, table in tables.items():
         table.write.partitionBy(*(partition_by or {}).get(name, ())).parquet(f"{root}/{folder}/{name}")
-    rows = [(version, name, f"{folder}/{name}", table.schema.json()) for name, table in tables.items()]
-    listed = spark.createDataFrame(rows, "version long, name string, folder string, schema string").withColumn("written_at", F.current_timestamp())
+    rows = [(version, run, name, f"{folder}/{name}", table.schema.json()) for name, table in tables.items()]
+    listed = spark.createDataFrame(rows, "version long, run string, name string, folder string, schema string").withColumn("written_at", F.current_timestamp())
     listed.coalesce(1).write.mode("append").parquet(f"{root}/versions")
     return version
 
@@ -56,3 +57,15 @@ def read_published(spark: SparkSession, root: str, name: str, otherwise: DataFra
         raise ValueError(f"no version of {name} has been published under {root}")
     table = spark.read.schema(StructType.fromJson(json.loads(newest.schema))).parquet(f"{root}/{newest.folder}")
     return table.select(*(f.name for f in StructType.fromJson(json.loads(newest.schema))))
+
+
+def was_published(spark: SparkSession, root: str, run: str) -> bool:
+    """Whether the run of this name has written its version under `root`."""
+    return not _versions(spark, root.rstrip("/")).filter(F.col("run") == run).isEmpty()
+
+
+def read_every_version(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All versions of a table whose runs add to it, together; without any, an empty table of this schema."""
+    root = root.rstrip("/")
+    folders = [f"{root}/{r.folder}" for r in _versions(spark, root).filter(F.col("name") == name).select("folder").collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
