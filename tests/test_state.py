@@ -2,9 +2,12 @@
 
 import itertools
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 
+from eventlens.streaming.bursts import BurstViews
 from eventlens.streaming.state import add_event, earliest_completion
 
 SPAN = 1_000_000
@@ -69,3 +72,52 @@ def test_profile_merge_in_any_arrival_order():
         want = brute_last_profile([dict(e, key=f"{e['recv_us']:020d}\u0000{e['key']}") for e in admitted], ttl)
         got = (cur["events"], cur["by_type"], cur["first_us"], cur["last_us"], cur["path"])
         assert got == want, (order, got, want)
+
+
+class Handle:
+    """State of one visitor in plain dictionaries."""
+
+    def __init__(self):
+        self.entries, self.value, self.timers, self.rewritten = {}, None, set(), 0
+
+    def getMapState(self, *_):
+        return SimpleNamespace(containsKey=self.entries.__contains__, getValue=self.entries.get, updateValue=self.update, removeKey=self.entries.pop,
+                               iterator=lambda: iter(self.entries.items()))
+
+    def getValueState(self, *_):
+        return SimpleNamespace(exists=lambda: self.value is not None, get=lambda: self.value, update=lambda v: setattr(self, "value", v), clear=lambda: setattr(self, "value", None))
+
+    def registerTimer(self, at):
+        self.timers.add(at)
+
+    def update(self, key, value):
+        self.entries[key], self.rewritten = value, self.rewritten + 1
+
+
+def test_burst_views_match_brute_force_in_any_batches():
+    rng = random.Random(11)
+    for _ in range(150):
+        handle, visitor, published = Handle(), BurstViews(4, SPAN, DAY), []
+        visitor.init(handle)
+        views = [(rng.randint(-SPAN, 4 * SPAN), rng.choice([2 * DAY, 2 * DAY + HOUR, 3 * DAY, 3 * DAY + 1]) + rng.randint(0, 5)) for _ in range(rng.randint(1, 12))]
+        for batch in np.array_split(np.array(views), rng.randint(1, 4)):
+            rows = pd.DataFrame(batch, columns=["ts_us", "recv_us"])
+            handle.rewritten = 0
+            for out in visitor.handleInputRows(("t", "v"), iter([rows]), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)):
+                published += (out.first_flagged_at.astype("datetime64[us]").astype("int64")).tolist()
+            assert handle.rewritten == len({t // SPAN for t in rows.ts_us})
+        assert min(published, default=None) == brute_completion(*zip(*views)) and published == sorted(published, reverse=True)
+
+
+def test_burst_views_expire_by_timer():
+    handle, visitor = Handle(), BurstViews(4, SPAN, DAY)
+    visitor.init(handle)
+    watermark = lambda us: SimpleNamespace(getCurrentWatermarkInMs=lambda: us // 1000)
+    rows = pd.DataFrame({"ts_us": [0, 1, 2, 3, 9 * SPAN], "recv_us": [DAY, DAY, DAY, DAY, 3 * DAY]})
+    assert len(list(visitor.handleInputRows(("t", "v"), iter([rows]), watermark(0)))) == 1
+    list(visitor.handleExpiredTimer(("t", "v"), watermark(2 * DAY + 1000), None))
+    assert list(handle.entries) == [(9,)] and handle.value
+    assert max(handle.timers) * 1000 > 4 * DAY
+    list(visitor.handleExpiredTimer(("t", "v"), watermark(max(handle.timers) * 1000), None))
+    assert not handle.entries and handle.value is None
+    assert not list(visitor.handleInputRows(("t", "v"), iter([rows]), watermark(4 * DAY)))
