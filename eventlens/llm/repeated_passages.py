@@ -1,15 +1,15 @@
-"""Removal of passages that stand elsewhere in the corpus, by blocks cut where their content says.
-
-Every text is cut into blocks at places that depend only on the words around them:
-a block is a run of windows (35 words each) whose smallest 8-word hash, the anchor, is
-at the same place. Equal passages are therefore cut alike wherever they stand, and the
-table of blocks is an index of the whole corpus.
-
-Blocks whose whole content is also found elsewhere are repeated as they are; grouping
-by a hash of the content finds them. Where a passage ends, the next block shares only its
-anchor with others; there each window is looked up by its own hash. A window in a
-repeated block or found by that look-up is repeated, and its words go. Only blocks with a shared anchor and a content of their own are looked at
-window by window, so the work follows the ends of passages, not their number of copies.
+"""Removal of passages that stand elsewhere in the corpus, by factoring each text against all others.
+
+Every text is cut into blocks at places that depend only on the words around them: a block is a
+run of windows (35 words each) whose smallest 8-word hash, the anchor, is at the same place.
+Equal passages are therefore cut alike wherever they stand, and the table of blocks is an index of
+the whole corpus.
+
+A text is parsed from left to right into factors, as in relative Lempel-Ziv compression: a block that
+stands elsewhere starts a factor, which goes on for as long as the blocks after it stand after
+that place too. Where a factor ends, the next block shares only its anchor with other texts; there
+each window is looked up by its own hash. So the work follows the ends of passages, not their
+length or number of copies. All words of factors and of windows found that way go.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.words import Sequences, text_blocks, word_hashes
@@ -102,6 +102,17 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pa.array([hashlib.sha256(k).hexdigest() for k in kept]), rows.column("spans")], ["id", "n_words", "n_removed", "kept_text", "kept_sha256", "spans"])
 
 
+def _factors(known: DataFrame, window: int) -> DataFrame:
+    """doc, start and n (words) of the longest runs of blocks that stand one after another in another place too."""
+    place = F.struct("doc", "start")
+    other = F.when(F.col("first") == place, F.col("last")).otherwise(F.col("first"))
+    rows = known.select("doc", "start", "n", other["doc"].alias("other"), (other["start"] - F.col("start")).alias("shift"))
+    order = Window.partitionBy("doc").orderBy("start")
+    goes_on = (F.lag(F.col("start") + F.col("n")).over(order) == F.col("start")) & (F.lag("other").over(order) == F.col("other")) & (F.lag("shift").over(order) == F.col("shift"))
+    rows = rows.withColumn("factor", F.sum(F.when(goes_on, 0).otherwise(1)).over(order))
+    return rows.groupBy("doc", "factor").agg(F.min("start").alias("start"), (F.sum("n") + window - 1).cast("int").alias("n")).drop("factor")
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
     """Each text without the words covered by a window that also starts somewhere else.
 
@@ -118,22 +129,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    blocks = rows.select("doc", "text").mapInArrow(_blocks(window), "doc long, start long, n int, anchor long, content long")
-    indexed = blocks.groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1")
-    found = stage_table(blocks.join(indexed.select("anchor"), "anchor"), "indexed_blocks")
+    blocks = stage_table(rows.select("doc", "text").mapInArrow(_blocks(window), "doc long, start long, n int, anchor long, content long"), "text_blocks")
 
-    contents = found.groupBy("anchor", "content").agg(F.count("*").alias("places"), F.min(F.struct("doc", "start")).alias("first"))
-    several = contents.groupBy("anchor").agg(F.count("*").alias("contents")).filter("contents > 1").select("anchor", F.lit(True).alias("open"))
-    parsed = found.join(contents, ["anchor", "content"]).join(several, "anchor", "left")
-    parsed = stage_table(parsed.select("doc", "start", "n", (F.col("places") > 1).alias("known"), (F.col("open") & (F.col("first") == F.struct("doc", "start"))).alias("look_up")), "parsed_blocks")
+    # What is known of an anchor, a content or a window is written as one row each before it is joined to its
+    # places, so Spark can split a passage that stands in a large share of all texts over many tasks.
+    shared = blocks.groupBy("anchor").agg(F.count("*").alias("places"), (F.min("content") != F.max("content")).alias("open")).filter("places > 1")
+    found = stage_table(blocks.join(stage_table(shared.drop("places"), "shared_anchors"), "anchor"), "indexed_blocks")
+    place = F.struct("doc", "start")
+    contents = stage_table(found.groupBy("content").agg((F.count("*") > 1).alias("known"), F.min(place).alias("first"), F.max(place).alias("last")), "block_contents")
+    parsed = found.join(contents, "content").select("doc", "start", "n", "first", "last", "known", "open")
+    parsed = stage_table(parsed, "parsed_blocks")
 
     # One block of each content is enough to look its windows up.
-    listed = parsed.filter("look_up").groupBy("doc").agg(F.collect_set(F.struct("start", "n", "known")).alias("blocks"))
+    listed = parsed.filter(F.col("open") & (F.col("first") == place)).groupBy("doc").agg(F.collect_set(F.struct("start", "n", "known")).alias("blocks"))
     edges = rows.select("doc", "text").join(listed.hint("merge"), "doc").mapInArrow(_windows(window), "doc long, start long, known boolean, hash long")
     edges = stage_table(edges, "factor_ends")
     repeated = edges.groupBy("hash").agg(F.count("*").alias("places"), F.max("known").alias("known")).filter("places > 1 or known").select("hash")
-    spans = edges.filter("not known").join(repeated, "hash").select("doc", "start", F.lit(window).cast("int").alias("n"))
-    spans = spans.unionByName(parsed.filter("known").select("doc", "start", (F.col("n") + window - 1).alias("n")))
+    spans = edges.filter("not known").join(stage_table(repeated, "repeated_windows"), "hash").select("doc", "start", F.lit(window).cast("int").alias("n"))
+    spans = _factors(parsed.filter("known"), window).unionByName(spans)
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
     out = rows.join(spans.hint("merge"), "doc", "left").select("id", "text", "spans").mapInArrow(
         _without_spans, f"id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string, spans array<struct<start: long, n: int>>")
