@@ -110,7 +110,7 @@ def _factors(known: DataFrame, window: int) -> DataFrame:
     order = Window.partitionBy("doc").orderBy("start")
     goes_on = (F.lag(F.col("start") + F.col("n")).over(order) == F.col("start")) & (F.lag("other").over(order) == F.col("other")) & (F.lag("shift").over(order) == F.col("shift"))
     rows = rows.withColumn("factor", F.sum(F.when(goes_on, 0).otherwise(1)).over(order))
-    return rows.groupBy("doc", "factor").agg(F.min("start").alias("start"), (F.sum("n") + window - 1).cast("int").alias("n")).drop("factor")
+    return rows.groupBy("doc", "factor").agg(F.min("start").alias("start"), (F.max(F.col("start") + F.col("n")) - F.min("start") + window - 1).cast("int").alias("n")).drop("factor")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
