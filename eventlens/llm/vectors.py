@@ -55,18 +55,13 @@ def search_blocks(data: DataFrame, queries: DataFrame, slices: Column, parts: in
     data: id, vector, group. queries: id, vector, group, one row for each group asked for.
     slices: into how many blocks a group is dealt, so a large group is searched by many
     tasks; parts: the same for queries. search gets (ids, vectors, queries, their vectors), ids ascending,
-    and returns a Best. Data of a group is sent only to the parts that ask for it. Where both
-    tables lack the column group, every query asks for all data.
+    and returns a Best. Data of a group is sent only to the parts that ask for it.
     """
     queries = queries.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
     data = data.withColumn("slice", F.pmod(F.xxhash64("id"), slices))
-    key = ["part", "slice"]
-    if "group" in data.columns:
-        key.append("group")
-        asked = queries.select(F.col("group").alias("asked"), F.col("part").alias("by")).distinct()
-        data = data.join(asked, F.col("group") == F.col("asked")).withColumnRenamed("by", "part").drop("asked")
-    else:
-        data = data.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    key = ["part", "slice", "group"]
+    asked = queries.select(F.col("group").alias("asked"), F.col("part").alias("by")).distinct()
+    data = data.join(asked, F.col("group") == F.col("asked")).withColumnRenamed("by", "part").drop("asked")
     queries = queries.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), slices - 1)))
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
