@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.operators.recovery import ingest_date, read_archive
+from eventlens.operators.recovery import ARCHIVED, ingest_date, read_archive
 from eventlens.sources.landing import number_lines
 from eventlens.sources.staging import stage_table
 from eventlens.streaming.source import landing_stream
@@ -45,6 +45,8 @@ def start_landing_load(spark: SparkSession, deliveries: str, archive: str, check
     (source, line), such as an older archive elsewhere, count as archived. Archived lines
     are never changed, even where a later delivery differs or is shorter.
     """
+    # The archive's folder is there from the start, so other jobs can watch it before the first line arrives.
+    spark.createDataFrame([], ARCHIVED).write.mode("append").partitionBy("ingest_date").parquet(archive)
     writer = landing_stream(spark, deliveries, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(lambda batch, _: add_new_lines(batch, deliveries, archive, before))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
