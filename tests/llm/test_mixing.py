@@ -46,9 +46,30 @@ def test_repeated_rows_share_their_copies(spark):
 
 
 def test_long_documents_spread_over_all_parts(spark, monkeypatch):
-    ranked, size_before = [], mixing._size_before
-    monkeypatch.setattr(mixing, "_size_before", lambda rows: ranked.append(rows) or size_before(rows))
+    ranked, added_before = [], mixing._added_before
+    monkeypatch.setattr(mixing, "_added_before", lambda rows, *keys: ranked.append(rows) or added_before(rows, *keys))
     docs = spark.range(4000).selectExpr("id AS doc_id", "repeat('w ', 1000) AS text", "IF(id < 3000, 'a', 'b') AS source")
     copies_to_mix(docs, cycling_weights(docs, weights=(1, 1)))
     parts = ranked[0].groupBy("source", F.floor(F.col("place") * mixing.PARTS).alias("part")).count().collect()
     assert max(r["count"] for r in parts) < 30
+
+
+def test_documents_come_as_often_as_their_probability_says(spark):
+    """Forty like sources, each wanted at 0.4 times its size, stand for forty draws from one."""
+    sizes, draws = [1 + i % 40 for i in range(400)] + [900], 40
+    wanted = 0.4 * sum(sizes)
+    rows = [(1000 * s + i, "w " * n, f"s{s}") for s in range(draws) for i, n in enumerate(sizes)] + [(-i, "w " * 1000, "rest") for i in range(1, 201)]
+    weights = [(f"s{s}", wanted) for s in range(draws)] + [("rest", 200000.0 + draws * (sum(sizes) - wanted))]
+    taken, left_out, hits = Counter(), defaultdict(lambda: 900), Counter()
+    for r in copies_to_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), spark.createDataFrame(weights, "source string, weight double")).collect():
+        taken[r.source] += r.size * r.copies
+        if not r.copies:
+            left_out[r.source] = min(left_out[r.source], r.size)
+        if r.source != "rest":
+            hits[r.size // 10] += r.copies
+    assert all(0 <= wanted - taken[f"s{s}"] < left_out[f"s{s}"] for s in range(draws))
+    assert hits.pop(90) == draws  # so large that it is certain
+    scale = (wanted - 900) / sum(n * n for n in sizes if n < 900)
+    for tens in range(4):
+        want = sum(scale * n for n in sizes if n // 10 == tens)
+        assert abs(hits[tens] / draws - want) < 0.05 * want + 1, (tens, hits[tens] / draws, want)
