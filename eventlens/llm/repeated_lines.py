@@ -1,14 +1,19 @@
 """Removal of lines that many documents share, with levelled sorted runs of line hashes.
 
 The hashes of all long lines are kept in runs: tables sorted by hash, with the number of
-documents that hold each line and the largest id among them. A new batch of documents
-makes a run of its own at level 0. When a level has four runs, they are merged
-into one of the next level, so a line is rewritten only a few times however many
-batches come. Lines are then judged against the runs of all levels together.
+documents that hold each line so far and the largest id among them. A new batch of documents
+is merged against the runs: lines that none of them holds are new, known ones go on from
+their latest count. Both make a run of the batch's own at level 0. When a level has four
+runs, they are compacted into one of the next level, so a line is rewritten only a few times
+however many batches come. Runs can be kept, so that later batches are judged against all
+earlier ones without reading these documents again.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,40 +35,66 @@ def line_key(line: Column) -> Column:
 class LineRuns:
     """Runs of line hashes in a folder that all executors share.
 
-    `levels` lists the paths of the runs, newest level first; keep it with the folder to go on later.
+    The folder also lists which runs count, after every batch. A batch that stops halfway
+    leaves the list as it was, and a new object on the same folder goes on from there.
+    Runs that were compacted are left to the storage's expiry rules.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, levels: list[list[str]] | None = None):
-        self.spark, self.folder, self.levels = spark, folder, levels or [[]]
-        self.written = sum(map(len, self.levels))
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        newest = None
+        try:
+            newest = self._listed().orderBy(F.desc("added")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        self.added = newest.added if newest else 0
+        self.levels: list[list[str]] = newest.levels if newest else [[]]
+
+    def _listed(self) -> DataFrame:
+        return self.spark.read.schema("added int, batch string, levels array<array<string>>").parquet(f"{self.folder}/levels")
 
     def _write(self, run: DataFrame) -> str:
-        path = f"{self.folder}/run-{self.written:05d}"
-        self.written += 1
-        run.sortWithinPartitions(*HASH).write.parquet(path)
-        return path
+        name = f"run-{uuid.uuid4().hex}"
+        run.sortWithinPartitions(*HASH).write.parquet(f"{self.folder}/{name}")
+        return name
+
+    def _read(self, names: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.folder}/{name}" for name in names))
 
     @staticmethod
-    def _merge(runs: DataFrame) -> DataFrame:
-        return runs.groupBy(*HASH).agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"))
-
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch: rows (id, hash, check) of documents that no earlier batch held."""
-        once = lines.select("id", *HASH).distinct()
-        self.levels[0].append(self._write(once.groupBy(*HASH).agg(F.count("*").alias("documents"), F.max("id").alias("last_id"))))
-        for level, runs in enumerate(self.levels):
-            if len(runs) < FANOUT:
+    def _latest(runs: DataFrame) -> DataFrame:
+        """One row for each line. Counts only grow, so the largest is the latest."""
+        return runs.groupBy(*HASH).agg(F.max("documents").alias("documents"), F.max("last_id").alias("last_id"))
+
+    def add(self, lines: DataFrame, batch: str | None = None) -> None:
+        """Add a batch: rows (id, hash, check) of documents that no earlier batch held.
+
+        A batch whose name was added before is left out, so a job that failed later on can be run again.
+        """
+        if batch is not None and self.added and not self._listed().filter(F.col("batch") == batch).isEmpty():
+            return
+        run = lines.select("id", *HASH).distinct().groupBy(*HASH).agg(F.count("*").alias("documents"), F.max("id").alias("last_id"))
+        names = [name for level in self.levels for name in level]
+        if names:
+            earlier = self._read(names).select(*HASH, F.col("documents").alias("before"), F.col("last_id").alias("before_id"))
+            run = run.join(earlier, HASH, "left").groupBy(*HASH).agg(
+                (F.max("documents") + F.coalesce(F.max("before"), F.lit(0))).alias("documents"), F.greatest(F.max("last_id"), F.max("before_id")).alias("last_id"))
+        levels = [[*self.levels[0], self._write(run)], *self.levels[1:]]
+        for level, names in enumerate(levels):
+            if len(names) < FANOUT:
                 break
-            if level + 1 == len(self.levels):
-                self.levels.append([])
-            self.levels[level + 1].append(self._write(self._merge(self.spark.read.parquet(*runs))))
-            self.levels[level] = []
+            if level + 1 == len(levels):
+                levels.append([])
+            levels[level + 1] = [*levels[level + 1], self._write(self._latest(self._read(names)))]
+            levels[level] = []
+        self.levels, self.added = levels, self.added + 1
+        names = F.array(*(F.array(*map(F.lit, level)).cast("array<string>") for level in levels))
+        self.spark.range(1).select(F.lit(self.added).alias("added"), F.lit(batch).cast("string").alias("batch"), names.alias("levels")).write.mode("append").parquet(f"{self.folder}/levels")
 
     def repeated(self, documents: int) -> DataFrame:
         """Lines that at least so many documents hold: hash, check and last_id."""
-        paths = [path for runs in self.levels for path in runs]
-        found = self.spark.read.parquet(*paths)
-        return (found if len(paths) == 1 else self._merge(found)).filter(F.col("documents") >= documents).select(*HASH, "last_id")
+        return self._latest(self._read([name for level in self.levels for name in level]).filter(F.col("documents") >= documents)).select(*HASH, "last_id")
 
 
 def _without(lines: Column, places: Column) -> Column:
@@ -75,7 +106,7 @@ def _without(lines: Column, places: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(0), F.size(places)), stretch))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = 5, length: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = 5, length: int = 40, runs: LineRuns | None = None, batch: str | None = None) -> DataFrame:
     """docs with the lines that many documents share left only in the document with the largest id.
 
     Texts are split at line feeds. Two lines are the same if they are so without blanks at
@@ -83,6 +114,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     least `documents` documents stays, as often as it stands there, in the one with the
     largest id, and goes from all others.
 
+    With `runs`, docs are a new batch (of the name `batch`) and are judged together with all
+    documents added before. What was returned for these is not changed: a line that becomes
+    too common only now stays there. No document may come in two batches.
+
     Returns the columns of docs with the shorter texts, and n_lines and n_dropped, which
     replace columns of these names. A null or
     empty text has one empty line and comes back empty. Rows that share an id are one
@@ -99,9 +134,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kind = docs.schema[id_col].dataType.simpleString()
     long_lines = spark.read.schema(f"id {kind}, row long, place int, hash long, check int, batch int").parquet(path)
 
-    runs = LineRuns(spark, work_path(spark, "line_runs"))
-    for batch in range(BATCHES):
-        runs.add(long_lines.filter(F.col("batch") == batch))
+    if runs is None:
+        runs = LineRuns(spark, work_path(spark, "line_runs"))
+        for part in range(BATCHES):
+            runs.add(long_lines.filter(F.col("batch") == part))
+    else:
+        runs.add(long_lines, batch)
     dropped = long_lines.join(runs.repeated(documents), HASH).filter(~F.col("id").eqNullSafe(F.col("last_id")))
     dropped = stage_table(dropped.groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("_places")).withColumnRenamed("row", "_row"), "dropped_lines")
 
