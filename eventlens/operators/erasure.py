@@ -98,7 +98,8 @@ def erase_everywhere(stores: Stores, root: str) -> DataFrame:
     spark = stores.archive.sparkSession
     archived = stage_table(event_owners(parse_lines(stores.archive)), "event_owners")
     ids = stage_table(requested_ids(archived), "requested_ids")
-    landed = event_owners(parse_lines(content_lines(stores.landing)))
+    # A file is one row, so its lines are spread before they are parsed; one pass serves every later use.
+    landed = event_owners(parse_lines(content_lines(stores.landing).repartition("source", "line")))
     # A dead letter is read as line dl_id, as several may stand for one line.
     letters = event_owners(parse_lines(stores.dead_letters.select(F.lit("").alias("source"), F.col("dl_id").alias("line"), "raw")))
     letters = rows_of_subjects(letters.withColumnRenamed("line", "dl_id"), ids, "dl_id")

@@ -12,6 +12,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.plan import settle
+
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -85,15 +87,21 @@ def compare_with_archive(spark: SparkSession, folder: str, archive: DataFrame) -
 
 def content_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are stored as rows (source, content): source, line and raw."""
-    parts = files.select("source", F.posexplode(F.split("content", "\n", -1)).alias("place", "raw"), F.length(F.regexp_replace("content", "[^\n]", "")).alias("feeds"))
-    return parts.filter((F.col("raw") != "") | (F.col("place") < F.col("feeds"))).select("source", (F.col("place") + 1).cast("long").alias("line"), "raw")
+    files = settle(files.select("source", F.split("content", "\n", -1).alias("parts")))
+    parts = F.col("parts")
+    # Nothing follows the last line feed. Only the source goes with each line, never the whole file.
+    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)
+    return files.select("source", F.posexplode(lines).alias("place", "raw")).select("source", (F.col("place") + 1).cast("long").alias("line"), "raw")
 
 
 def drop_content_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """`files` (source, content and others) without the given lines (source, line); what stays is unchanged."""
     gone = lines.groupBy("source").agg(F.collect_set(F.col("line").cast("int")).alias("gone"))  # at most the lines of one file
-    parts = F.split("content", "\n", -1)
-    ended = F.transform(parts, lambda part, i: F.when(i < F.size(parts) - 1, F.concat(part, F.lit("\n"))).otherwise(part))
-    kept = F.array_join(F.filter(ended, lambda _, i: ~F.array_contains("gone", i + 1)), "")
-    rows = files.join(gone, "source", "left").withColumn("content", F.when(F.col("gone").isNull(), F.col("content")).otherwise(kept))
-    return rows.select(files.columns)
+    # A file is split once, and the places that stay are found by hashing, so the work grows with its lines only.
+    rows = files.join(gone, "source", "left")
+    rows = settle(rows.withColumn("parts", F.when(F.col("gone").isNotNull(), F.split("content", "\n", -1))))
+    rows = settle(rows.withColumn("size", F.size("parts")).withColumn(
+        "places", F.when(F.col("gone").isNotNull(), F.array_except(F.sequence(F.lit(1), F.size("parts")), "gone"))))
+    line = lambda i: F.concat(F.element_at("parts", i), F.when(i < F.col("size"), F.lit("\n")).otherwise(F.lit("")))
+    kept = F.array_join(F.transform("places", line), "")
+    return rows.withColumn("content", F.when(F.col("gone").isNull(), F.col("content")).otherwise(kept)).select(files.columns)

@@ -1,7 +1,10 @@
+import time
+
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators.recovery import read_archive
-from eventlens.sources.landing import compare_with_archive, landing_text, read_landing
+from eventlens.sources.landing import compare_with_archive, content_lines, drop_content_lines, landing_text, read_landing
 from eventlens.sources.versions import publish, read_published
 from eventlens.streaming.landing import add_new_lines, start_landing_load
 
@@ -91,3 +94,15 @@ def test_stream_archives_each_line_once(spark, tmp_path):
     # A batch that is run again adds only what is missing.
     add_new_lines(landing_text(spark.read, drop), drop, archive)
     assert read_archive(spark, archive).count() == 4
+
+
+def test_long_files_lose_lines_in_linear_time(spark):
+    n = 30_000
+    content = "".join(f"line {i} {'x' * 100}\n" for i in range(1, n + 1)) + "rest"
+    files = spark.createDataFrame([("f", content), ("g", "a\n\nb\n"), ("h", "")], "source string, content string")
+    gone = spark.range(2, n + 1, 2).select(F.lit("f").alias("source"), F.col("id").alias("line")).union(spark.sql("SELECT 'g', 3L"))
+    begun = time.monotonic()
+    assert dict(content_lines(files).groupBy("source").count().collect()) == {"f": n + 1, "g": 3}
+    left = dict(drop_content_lines(files, gone).collect())
+    assert time.monotonic() - begun < 30
+    assert left == {"f": "".join(content.splitlines(True)[::2]), "g": "a\n\n", "h": ""}
