@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from typing import Union
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,14 +121,15 @@ def recent_behaviour(events: DataFrame, as_of, horizon: str = "24 hours") -> Dat
 def dashboard_rollup(accepted: DataFrame, grain: str = "hour", approx: bool = False, rsd: float = 0.01) -> DataFrame:
     """Events and distinct visitors per (tenant, bucket, type), plus a type-null total per (tenant, bucket).
 
-    approx=True estimates distinct visitors with HyperLogLog++ (relative
-    standard deviation rsd), which keeps a fixed-size sketch per group instead
-    of the set of ids.
+    approx=True estimates distinct visitors with HyperLogLog sketches (relative
+    standard deviation rsd). A sketch grows with its visitors up to a fixed size, and
+    tasks with many groups sort them and hold one sketch at a time.
     """
     if grain not in ("hour", "day"):
         raise ValueError("grain must be 'hour' or 'day'")
     rows = accepted.select("tenant_id", F.date_trunc(grain, "received_at").alias("bucket"), "type", "anonymous_id")
-    visitors = F.approx_count_distinct("anonymous_id", rsd) if approx else F.count_distinct("anonymous_id")
+    precision = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("anonymous_id", precision)) if approx else F.count_distinct("anonymous_id")
     g = rows.groupingSets([["tenant_id", "bucket", "type"], ["tenant_id", "bucket"]], "tenant_id", "bucket", "type") \
         .agg(F.count(F.lit(1)).alias("events"), visitors.alias("visitors"))
     return g.select("tenant_id", "bucket", "type", F.col("events").cast("bigint"), F.col("visitors").cast("bigint"))

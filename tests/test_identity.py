@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta
 
-from eventlens.operators.identity import identity_conflicts, identity_map, resolve_identity
+from eventlens.operators.identity import dashboard_rollup, identity_conflicts, identity_map, resolve_identity
 
 START = datetime(2026, 3, 10)
 EVENT = "source string, line long, tenant_id string, anonymous_id string, user_id string, type string, received_at timestamp"
@@ -57,3 +57,10 @@ def test_map_and_conflicts_of_a_shared_device(spark):
     assert identities.count() == 4
     conflict, = identity_conflicts(identities).collect()
     assert (conflict.anonymous_id, conflict.users, conflict.runs, conflict.simultaneous, conflict.first_change) == ("a", ["u", "v", "w"], 3, True, at(2))
+
+
+def test_approximate_visitors_keep_small_sketches(spark):
+    rows = spark.range(3000).selectExpr("'t' AS tenant_id", "TIMESTAMP '2026-03-01 00:00:00' AS received_at", "'click' AS type", "concat('a', id % 1500) AS anonymous_id")
+    result = dashboard_rollup(rows, approx=True)
+    assert "approx_count_distinct" not in result._jdf.queryExecution().optimizedPlan().toString()  # its buffer has the full size for every group
+    assert all(r.events == 3000 and abs(r.visitors - 1500) < 75 for r in result.collect()) and result.count() == 2
