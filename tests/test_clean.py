@@ -1,6 +1,7 @@
 import datetime as dt
 
 from conftest import lines_df
+from eventlens.operators import audit as A
 from eventlens.operators import clean as C
 from eventlens.operators.parse import parse_lines
 
@@ -66,3 +67,21 @@ def test_keep_first_marks_later_copies(spark):
     assert [rows[i]["is_copy"] for i in range(1, 7)] == [False, True, False, True, False, False]
     assert (rows[2]["first_source"], rows[2]["first_line"]) == ("s", 1)
     assert rows[4]["first_line"] == 3 and rows[6]["first_line"] == 6
+
+
+def test_batch_jobs_read_lines_once(spark, tmp_path):
+    spark.createDataFrame([], "source string, line bigint, raw string").write.parquet(f"{tmp_path}/lines")
+    parsed = parse_lines(spark.read.parquet(f"{tmp_path}/lines"))
+    receipts = spark.createDataFrame([], "source string, line bigint, tenant_id string, received_at timestamp")
+    offsets = spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint")
+    for rows in (A.audit_base(parsed), C.clean_rows(parsed, receipts, offsets, copy_rule=False)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [source") == 1
+
+
+def test_receipts_fill_no_fields_of_lines_that_are_no_events(spark):
+    # made-up lines and receipts for the test
+    lines = spark.createDataFrame([("f", 1, "[1]"), ("f", 2, '{"event_id": "e", "type": "click"}')], "source string, line bigint, raw string")
+    receipts = spark.sql("SELECT 'f' AS source, id AS line, 't' AS tenant_id, TIMESTAMP '2026-03-01 00:00:00' AS received_at FROM range(1, 3)")
+    offsets = spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint")
+    rows = {r.line: (r.route, r.tenant_id) for r in C.clean_rows(parse_lines(lines), receipts, offsets, copy_rule=False).collect()}
+    assert rows == {1: ("quarantine", None), 2: ("accepted", "t")}
