@@ -12,12 +12,15 @@ from eventlens.streaming.state import earliest_completion
 
 FLAGGED = "tenant_id string, anonymous_id string, first_flagged_at timestamp"
 
+NO_VIEWS = np.empty((2, 0), np.int64)
+
 
 class BurstViews(StatefulProcessor):
     """Flags a visitor once `count` page views fall within one span of client time.
 
     Views are kept in stretches as long as the span, so a new view reads its own stretch and the
-    two beside it and rewrites one, however many views the visitor has. A visitor is published when
+    two beside it and rewrites one, however many views the visitor has. Each of these requests is a
+    message to the JVM, so none is made for stretches of a visitor without views. A visitor is published when
     first flagged, and again only if a late view reveals an earlier completion; readers keep the
     smallest time. Views that no admissible view can join any more are removed by timer.
     """
@@ -40,15 +43,15 @@ class BurstViews(StatefulProcessor):
         new = new[:, new[1] >= timerValues.getCurrentWatermarkInMs() * 1000]
         if not new.size:
             return
-        known, touched = {}, np.unique(new[0] // self.span_us).tolist()
-        for number in sorted({n + d for n in touched for d in (-1, 0, 1)}):
-            known[number] = self._stretch(number)
-        for number in touched:
-            known[number] = np.concatenate([known[number], new[:, new[0] // self.span_us == number]], axis=1)
+        numbers = new[0] // self.span_us
+        touched, returning = np.unique(numbers).tolist(), next(iter(self.views.iterator()), None) is not None
+        known = {n: self._stretch(n) if returning else NO_VIEWS for n in {n + d for n in touched for d in (-1, 0, 1)}}
+        new, starts = new[:, np.argsort(numbers, kind="stable")], np.searchsorted(np.sort(numbers), touched)
+        for number, views in zip(touched, np.split(new, starts[1:], axis=1)):
+            known[number] = np.concatenate([known[number], views], axis=1)
             self.views.updateValue((number,), tuple(times.tolist() for times in known[number]))
-        found = [earliest_completion(*np.concatenate([known[n + d] for d in (-1, 0, 1)], axis=1), self.count, self.span_us, self.horizon_us) for n in touched]
+        first = earliest_completion(*np.concatenate([*known.values()], axis=1), self.count, self.span_us, self.horizon_us)
         self.handle.registerTimer(int(new[1].max() + self.horizon_us) // 1000 + 1)
-        first = min((f for f in found if f is not None), default=None)
         if first is not None and (not self.flagged.exists() or first < self.flagged.get()[0]):
             self.flagged.update((first,))
             yield pd.DataFrame({"tenant_id": [key[0]], "anonymous_id": [key[1]], "first_flagged_at": [pd.Timestamp(first, unit="us")]})

@@ -121,3 +121,12 @@ def test_burst_views_expire_by_timer():
     list(visitor.handleExpiredTimer(("t", "v"), watermark(max(handle.timers) * 1000), None))
     assert not handle.entries and handle.value is None
     assert not list(visitor.handleInputRows(("t", "v"), iter([rows]), watermark(4 * DAY)))
+
+
+def test_new_visitor_costs_one_request_besides_its_writes():
+    handle, visitor = Handle(), BurstViews(4, SPAN, DAY)
+    visitor.init(handle)
+    visitor.views.containsKey = visitor.views.getValue = None  # fails if a stretch is looked up
+    rows = pd.DataFrame({"ts_us": [0, 5 * SPAN, 9 * SPAN], "recv_us": [DAY] * 3})
+    assert not list(visitor.handleInputRows(("t", "v"), iter([rows]), SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)))
+    assert sorted(handle.entries) == [(0,), (5,), (9,)]
