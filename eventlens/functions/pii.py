@@ -70,6 +70,24 @@ def _node_hits(n: Column) -> Column:
     return F.array_compact(F.array(key_hit, email_hit, phone_hit)).cast(f"array<{HIT_T}>")
 
 
+def text_from_key(text: Column, name: str) -> Column:
+    """The JSON object in `text` from where the key `name` first stands; all of it if it has escapes, which can hide the key."""
+    at = F.when(text.contains("\\"), 1).otherwise(F.greatest(F.instr(text, f'"{name}"'), F.lit(1)))
+    return text.substr(at, F.length(text))
+
+
+def may_hold(text: Column) -> Column:
+    """Whether the JSON in `text` can hold a hit at all: false only if no key or string in it can give one.
+
+    Keys and strings stand in the text as they are unless it has escapes, so a few searches of the
+    text spare most lines the walk.
+    """
+    found = text.contains("@") | text.contains("\\")
+    for name, _ in PII_KEY_HINTS:
+        found = found | text.contains(f'"{name}"')
+    return found | text.rlike(PHONE_PATTERN)
+
+
 def level_bound(text: Column) -> Column:
     """An upper bound on the nesting depth of the JSON in `text`: its bracket count plus one."""
     brackets = F.length(text) - F.length(F.translate(text, "{[", ""))

@@ -1,4 +1,7 @@
+from pyspark.sql import functions as F
+
 from conftest import lines_df
+from eventlens.functions import pii as P
 from eventlens.operators import rules as R
 from eventlens.operators.parse import events
 
@@ -76,3 +79,13 @@ def test_bot_pii_and_privacy(spark):
     locs = {(r["line"], r["kind"], r["path"]) for r in R.pii_locations(e).collect()}
     assert (4, "email", "properties.a[0].b.note") in locs
     assert [r["line"] for r in R.privacy_requests(e).collect()] == [5]
+
+
+def test_lines_without_personal_data_are_told_apart_before_any_walk(spark):
+    # addresses and numbers are made up for the test
+    held = ['{"properties":{"a":"x@example.org"}}', '{"properties":{"tel":1}}', '{"properties":{"a":["555 123 4567"]}}',
+            '{"properties":{"\\u0065mail":1}}', '{"p\\u0072operties":{"a":"5551234567"}}', '{"type":"properties","properties":{"properties":{"ssn":"1"},"b":2}}']
+    plain = ['{"event_id":"5551234567","properties":{"path":"/","n":12}}', '{"email":"x@example.org","properties":{"a":"b"}}']
+    rows = R.with_keys(ev(spark, held + plain))
+    assert {r.line for r in rows.where(P.may_hold(F.col("inner_text"))).collect()} == set(range(1, len(held) + 1))
+    assert {r["line"] for r in R.pii_findings(ev(spark, held + plain)).collect()} == set(range(1, len(held) + 1))
