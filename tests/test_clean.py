@@ -85,3 +85,16 @@ def test_receipts_fill_no_fields_of_lines_that_are_no_events(spark):
     offsets = spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint")
     rows = {r.line: (r.route, r.tenant_id) for r in C.clean_rows(parse_lines(lines), receipts, offsets, copy_rule=False).collect()}
     assert rows == {1: ("quarantine", None), 2: ("accepted", "t")}
+
+
+def test_properties_are_masked_only_where_they_are_used(spark, monkeypatch, capsys):
+    receipts = spark.createDataFrame([], "source string, line bigint, tenant_id string, received_at timestamp")
+    offsets = spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint")
+    stored = []
+    monkeypatch.setattr(C, "stage_table", lambda df, name: stored.append(df) or df)
+    cleaned = C.clean_rows(parse_lines(lines_df(spark, ['{"event_id":"a"}'])), receipts, offsets)
+    for unused in (*stored, cleaned.groupBy("route").count()):
+        unused.explain()
+    assert stored and "redact_json_udf" not in capsys.readouterr().out
+    cleaned.explain()
+    assert "redact_json_udf" in capsys.readouterr().out
