@@ -1,5 +1,6 @@
 from conftest import lines_df
-from eventlens.operators.parse import parse_events, typed_events
+from eventlens.config import ALIASES
+from eventlens.operators.parse import _envelope_stages, canonical_events, envelope_from_parsed, parse_events, parse_lines, typed_events
 from eventlens.sources.lines import scan_lines
 
 
@@ -44,3 +45,21 @@ def test_typed_events_exact_keys(spark):
     assert b["event_id"] is None and b["tenant_id"] is None and b["ts"] is None
     assert b["received_at"] is not None and b["props_kind"] == "string"
     assert a["bytes"] == len(texts[0].encode("utf-8"))
+
+
+def test_first_usable_name_of_each_field(spark):
+    # lines made up for the test: names that are blank, null or no string before one that is usable
+    raws = ['{"event_id":" a ","id":"b","user":"u","ts":"2026-03-01","timestamp":"2026-03-02"}',
+            '{"event_id":" ","id":null,"eventId":" c ","tenantId":"","org_id":"t","props":{"path":"","pathname":" /p","ua":"x"}}',
+            '{"event_id":7,"id":"d","properties":null,"payload":{"referer":"r"},"userAgent":" ","ua":"y"}']
+    rows = canonical_events(lines_df(spark, raws)).orderBy("line").collect()
+    assert [(r.event_id, r.tenant_id, r.user_id, r.path, r.referrer, r.user_agent) for r in rows] == [
+        ("a", None, "u", None, None, None), ("c", "t", None, "/p", None, "x"), (None, None, None, None, "r", "y")]
+    assert [r.renamed for r in rows] == [["user"], ["eventId", "org_id", "props", "pathname", "ua"], ["payload", "referer", "ua"]]
+
+
+def test_lines_carry_no_column_for_each_alias(spark):
+    parsed = parse_lines(lines_df(spark, ["{}"]))
+    aliases = sum(map(len, ALIASES.values()))
+    widths = [len(stage) for stage in _envelope_stages()]
+    assert envelope_from_parsed(parsed).count() == 1 and max(widths) < 2 * aliases
