@@ -4,6 +4,7 @@ from conftest import lines_df
 from eventlens.operators import audit as A
 from eventlens.operators import clean as C
 from eventlens.operators.parse import parse_lines
+from eventlens.plans import queries as Q
 
 UTC = dt.timezone.utc
 
@@ -98,3 +99,22 @@ def test_properties_are_masked_only_where_they_are_used(spark, monkeypatch, caps
     assert stored and "redact_json_udf" not in capsys.readouterr().out
     cleaned.explain()
     assert "redact_json_udf" in capsys.readouterr().out
+
+
+def test_route_and_export_read_stored_lines(spark, tmp_path, monkeypatch):
+    # made-up events, one of them a copy and one that only a receipt gives its tenant
+    event = '{"event_id": "%s", "type": "click", "received_at": "2026-03-02"%s}'
+    raws = [event % (i, t) for i, t in (("a", ', "tenant_id": "t"'), ("a", ', "tenant_id": "t"'), ("b", ', "org_id": "t"'), ("c", ""), ("d", ', "tenant_id": "u"'))]
+    lines_df(spark, [*raws, "[1]"], source="s").write.parquet(f"{tmp_path}/event_lines.parquet")
+    spark.sql("SELECT 1L AS receipt_id, 's' AS source, 4L AS line, 't' AS tenant_id, TIMESTAMP '2026-03-02 00:00:00' AS received_at").write.parquet(f"{tmp_path}/gateway_receipts.parquet")
+    spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint").write.parquet(f"{tmp_path}/clock_offsets.parquet")
+
+    def results(name, **stored):
+        exported = Q.export_tenant_range(spark, str(tmp_path), "t", "2026-03-01", "2026-04-01", ["event_id", "tenant_id"], "parquet", f"{tmp_path}/{name}", **stored)
+        return sorted(Q.route_events(spark, str(tmp_path), **stored).collect()), sorted(exported.collect())
+
+    parsed = results("parsed")
+    assert len(parsed[0]) == 6 and [r.event_id for r in parsed[1]] == ["a", "b", "c"]
+    stored = Q.canonical_table(spark, str(tmp_path))
+    monkeypatch.setattr(Q, "parse_lines", None)
+    assert results("stored", canonical=stored) == parsed
