@@ -118,3 +118,15 @@ def test_route_and_export_read_stored_lines(spark, tmp_path, monkeypatch):
     stored = Q.canonical_table(spark, str(tmp_path))
     monkeypatch.setattr(Q, "parse_lines", None)
     assert results("stored", canonical=stored) == parsed
+
+
+def test_lines_are_routed_without_their_text(spark):
+    # made-up lines, one of them a copy and one that is no event
+    event = '{"event_id": "%s", "type": "click", "received_at": "2026-03-02", "tenant_id": "t"}'
+    lines = C.canonical_lines(parse_lines(lines_df(spark, [event % "a", event % "a", event % "b", "[1]"])))
+    receipts = spark.createDataFrame([], "source string, line bigint, tenant_id string, received_at timestamp")
+    offsets = spark.createDataFrame([], "offset_id bigint, tenant_id string, valid_from timestamp, valid_to timestamp, offset_us bigint")
+    whole, short = (C.clean_canonical(df, receipts, offsets) for df in (lines, lines.drop("raw", "_text")))
+    assert set(whole.columns) - set(short.columns) == {"raw", "properties_redacted"}
+    assert sorted(short.collect()) == sorted(whole.select(short.columns).collect())
+    assert [r.route for r in short.orderBy("line").collect()] == ["accepted", "quarantine", "accepted", "quarantine"]

@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 from conftest import lines_df
 from eventlens.config import ALIASES
 from eventlens.operators.parse import _envelope_stages, canonical_events, envelope_from_parsed, parse_events, parse_lines, typed_events
@@ -63,3 +66,20 @@ def test_lines_carry_no_column_for_each_alias(spark):
     aliases = sum(map(len, ALIASES.values()))
     widths = [len(stage) for stage in _envelope_stages()]
     assert envelope_from_parsed(parsed).count() == 1 and max(widths) < 2 * aliases
+
+
+def test_strings_that_look_like_other_values(spark):
+    raws = ['{"event_id":"12","tenant_id":"{a}","type":"true","user_id":"[1]","anonymous_id":"-1.5e3","id":"no"}',
+            '{"event_id":12,"tenant_id":{"a":"b"},"type":true,"user_id":[1],"anonymous_id":-1.5e3,"id":"no"}',
+            '{"eventID":"7","eventId":"8","org_id":9,"user":" \\u00a0u\\u2003","anonId":null,"anon_id":"\u00e9 "}']
+    for read in (canonical_events, typed_events):
+        a, b, c = read(lines_df(spark, raws)).select("event_id", "tenant_id", "type", "user_id", "anonymous_id").orderBy("line").collect()
+        assert tuple(a) == ("12", "{a}", "true", "[1]", "-1.5e3") and set(b) == {None}
+        assert tuple(c) == (("7", None, None, "u", "\u00e9") if read is canonical_events else (None,) * 5)
+
+
+def test_fields_are_read_without_a_map_of_the_event(spark):
+    fields = envelope_from_parsed(parse_lines(lines_df(spark, ["{}"]))).select("event_id", "c_tenant_id", "c_ts", "received_at")
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        fields.explain()
+    assert "from_json" in plan.getvalue() and "map<string,variant>" not in plan.getvalue()
