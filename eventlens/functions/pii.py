@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventlens.config import EMAIL_SEARCH, PHONE_PATTERN, PII_KEY_HINTS
+from eventlens.config import EMAIL_SEARCH, PHONE_SEARCH, PII_KEY_HINTS
 from eventlens.functions import variant as V
 
 NODE_T = "struct<path:string,key:string,v:variant>"
@@ -61,7 +61,7 @@ def _node_hits(n: Column) -> Column:
     last = F.substring_index(n["path"], ".", -1)
     last_kind = _hint_kind(last)
     has_email = F.coalesce(s.contains("@") & s.rlike(EMAIL_SEARCH), F.lit(False))
-    has_phone = F.coalesce(s.rlike(PHONE_PATTERN), F.lit(False))
+    has_phone = F.coalesce(s.rlike(PHONE_SEARCH), F.lit(False))
     email_hit = F.when(has_email & ~F.coalesce(last_kind == "email", F.lit(False)),
                        _hit(F.lit("email"), n["path"]))
     phone_hit = F.when(~has_email & has_phone & ~F.coalesce(last_kind == "phone", F.lit(False)),
@@ -85,7 +85,7 @@ def may_hold(text: Column) -> Column:
     found = text.contains("@") | text.contains("\\")
     for name, _ in PII_KEY_HINTS:
         found = found | text.contains(f'"{name}"')
-    return found | text.rlike(PHONE_PATTERN)
+    return found | text.rlike(PHONE_SEARCH)
 
 
 def level_bound(text: Column) -> Column:

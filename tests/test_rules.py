@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from conftest import lines_df
+from eventlens.config import PHONE_PATTERN, PHONE_SEARCH
 from eventlens.functions import pii as P
 from eventlens.operators import rules as R
 from eventlens.operators.parse import events
@@ -89,3 +90,10 @@ def test_lines_without_personal_data_are_told_apart_before_any_walk(spark):
     rows = R.with_keys(ev(spark, held + plain))
     assert {r.line for r in rows.where(P.may_hold(F.col("inner_text"))).collect()} == set(range(1, len(held) + 1))
     assert {r["line"] for r in R.pii_findings(ev(spark, held + plain)).collect()} == set(range(1, len(held) + 1))
+
+
+def test_phone_search_finds_what_the_pattern_matches(spark):
+    # numbers are made up for the test
+    texts = ["5551234567", "+1 (555) 123-4567", "a(555)1234567", "12-555.123.4567", "555 123 456", "55 51 23 45 67", "(555 )123 4567", "x", "٥٥٥١٢٣٤٥٦٧"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(F.col("t").rlike(PHONE_PATTERN), F.col("t").rlike(PHONE_SEARCH)).collect()
+    assert all(a == b for a, b in rows) and sum(a for a, _ in rows) == 5
