@@ -83,3 +83,12 @@ def test_fields_are_read_without_a_map_of_the_event(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         fields.explain()
     assert "from_json" in plan.getvalue() and "map<string,variant>" not in plan.getvalue()
+
+
+def test_end_of_line_is_found_without_reading_text(spark):
+    # made-up lines that would end the value early or add another one
+    parsed = parse_lines(lines_df(spark, ['{}]', '{},{"a":0}', '{}],{"a":0}', '{"a":0}']))
+    assert [r.kind for r in parsed.orderBy("line").collect()] == ["invalid"] * 3 + ["object"]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        parsed.explain()
+    assert "VariantType" in plan.getvalue() and "$[1], StringType" not in plan.getvalue()
